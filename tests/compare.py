@@ -40,6 +40,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -71,13 +73,13 @@ def spark_rows(df):
     return [r.asDict(recursive=True) for r in df.collect()]
 
 
-def assert_same(df, sql: str, base: str, columns=None):
+def assert_same(df, sql: str, base: str, columns=None, allow_empty=False):
     expected = duck(sql, base)
     got = pd.DataFrame(spark_rows(df), columns=df.columns)
     columns = columns or list(df.columns)
     assert list(expected.columns) == list(df.columns), (list(expected.columns), df.columns)
     e, g = rows(expected, columns), rows(got, columns)
-    assert len(e) > 0, "oracle returned no rows"
+    assert allow_empty or len(e) > 0, "oracle returned no rows"
     if e != g:
         missing = [r for r in e if r not in set(g)][:5]
         extra = [r for r in g if r not in set(e)][:5]
