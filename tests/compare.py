@@ -83,4 +83,5 @@ def assert_same(df, sql: str, base: str, columns=None, allow_empty=False):
     if e != g:
         missing = [r for r in e if r not in set(g)][:5]
         extra = [r for r in g if r not in set(e)][:5]
-        raise AssertionError(f"{len(e)} expected vs {len(g)} got; missing {missing}; extra {extra}")
+        raise AssertionError(f"{len(e)} expected vs {len(g)} got; missing {str(missing)[:1500]}; "
+                             f"extra {str(extra)[:1500]}")
