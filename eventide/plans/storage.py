@@ -158,3 +158,10 @@ SELECT CAST(message_id AS VARCHAR) AS message_id, coalesce(regexp_replace(projec
        coalesce(CAST(send_at AS VARCHAR), 'NULL') AS send_at, coalesce(CAST(created_at AS VARCHAR), 'NULL') AS created_at
 FROM outbound_messages
 """
+
+
+def export_workbooks(spark: SparkSession, base: str):
+    """One typed workbook of outbound messages per project; the manifest of files written."""
+    from eventide.sinks.workbooks import export_workbooks as write_workbooks
+    msgs = read_table(spark, base, "outbound_messages")
+    return write_workbooks(msgs, "project", scratch_path(spark, "workbooks"), order=["message_id"])
