@@ -109,7 +109,7 @@ class MaintainedActivity:
             if before is not None:
                 merged_rows = before.select(*merged_rows.columns).unionByName(merged_rows)
             (merged_rows.groupBy(*MIRROR_KEYS)
-             .agg(F.max_by(F.struct("op", "row", "seq"), "seq").alias("_r"))
+             .agg(F.max_by(F.struct("op", "row", "seq"), F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))).alias("_r"))
              .select(*MIRROR_KEYS, "_r.op", "_r.row", "_r.seq")
              .write.mode("overwrite").parquet(self.mirror.table._path(version)))
         mirror = spark.read.parquet(self.mirror.table._path(version))
