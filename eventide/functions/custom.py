@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.session import ship_package
+
 
 def query_views(spark: SparkSession, sql: str, views: dict[str, DataFrame], scalar_functions: dict | None = None,
                 aggregate_functions: dict | None = None, table_functions: dict | None = None,
@@ -18,6 +20,7 @@ def query_views(spark: SparkSession, sql: str, views: dict[str, DataFrame], scal
     functions are Python UDTF classes usable in ``LATERAL`` joins.  ``args``
     are named parameters bound by ``spark.sql``.
     """
+    ship_package(spark)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     for name, fn in {**(scalar_functions or {}), **(aggregate_functions or {})}.items():
@@ -38,6 +41,8 @@ def map_partitions(df: DataFrame, fn: PartitionFn, schema: str, setup: Callable[
     batch; ``teardown(partition_index, state)`` runs after the last one and may
     return a final frame for the partition.
     """
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = TaskContext.get().partitionId()
         state = setup(index) if setup else {}

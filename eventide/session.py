@@ -58,3 +58,37 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def table_name(label: str) -> str:
     """A unique catalog table name for one job run."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs with pandas UDFs run Python on the executors, which must import
+    ``eventide``.  Clusters that install the package need nothing more; else
+    the package is zipped on the driver and added with ``addPyFile``, which
+    serves it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    fd, archive = tempfile.mkstemp(prefix="eventide-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, names in os.walk(pkg):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

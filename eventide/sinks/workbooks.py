@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import ship_package
+
 SHEET_ROW_LIMIT = 1_048_575  # data rows per sheet, after the header row
 MANIFEST_SCHEMA = "group_key string, part int, path string, rows long, bytes long"
 
@@ -98,6 +100,7 @@ def workbook_bytes(frame: pd.DataFrame, sheet: str = "Sheet1", null_text: str =
 def export_workbooks(df: DataFrame, by: str, path: str, order: Sequence[str] = (), null_text: str = "NULL",
                      rows_per_file: int = SHEET_ROW_LIMIT) -> DataFrame:
     """Write one workbook per value of ``by`` (split into parts beyond ``rows_per_file``); returns the manifest."""
+    ship_package(df.sparkSession)
     counts = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     parts = counts.select(by, F.greatest(F.ceil(F.col("_n") / rows_per_file), F.lit(1)).cast("int").alias("_parts"))
     cols = df.columns

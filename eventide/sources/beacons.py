@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from eventide.session import ship_package
+
 AGENT_LIMIT = 2047
 EVENT_SCHEMA = ("distinct_id string, type string, event string, _track_id string, "
                 "lib struct<`$lib`: string>, properties struct<`$lib`: string>")
@@ -39,6 +41,7 @@ _GUNZIP = []
 
 def gunzip_text(col: Column) -> Column:
     """Arrow-batched pandas UDF over a binary column (created on first use)."""
+    ship_package()
     if not _GUNZIP:
         _GUNZIP.append(pandas_udf(_gunzip_series, "string"))
     return _GUNZIP[0](col)

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import ship_package
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -101,6 +103,7 @@ def parse_workbook(path: str, content: bytes, sheets: Sequence[str] | None, firs
 def workbook_rows(spark: SparkSession, path: str, sheets: Sequence[str] | None = None, columns: str = "A:XFD",
                   header: bool = True) -> DataFrame:
     """Rows of every ``.xlsx`` file under ``path`` as ``(path, sheet, row_number, cells)``."""
+    ship_package(spark)
     first, _, last = columns.partition(":")
     lo, hi = column_index(first), column_index(last or first)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
