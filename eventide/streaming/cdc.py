@@ -136,3 +136,165 @@ def maintain_stream(messages: DataFrame, root: str, checkpoint: str, available_n
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+class _Versioned:
+    """Result folders numbered by batch id, with the newest committed one readable."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v_{version:012d}"
+
+    def versions(self, spark: SparkSession) -> list[int]:
+        return committed_versions(spark, self.root)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path(self.versions(spark)[-1]))
+
+    def before(self, spark: SparkSession, version: int) -> DataFrame | None:
+        older = [v for v in self.versions(spark) if v < version]
+        return spark.read.parquet(self.path(older[-1])) if older else None
+
+
+def _merge_mirror(mirror: Mirror, changes: DataFrame, version: int) -> tuple[DataFrame | None, DataFrame]:
+    """Mirror before this batch and after it (written once per version)."""
+    spark = changes.sparkSession
+    store = _Versioned(mirror.table.root)
+    before = store.before(spark, version)
+    if version not in store.versions(spark):
+        rows = mirror_changes(changes).drop("old")
+        if before is not None:
+            rows = before.select(*rows.columns).unionByName(rows)
+        (rows.groupBy(*MIRROR_KEYS)
+         .agg(F.max_by(F.struct("op", "row", "seq"), F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))).alias("_r"))
+         .select(*MIRROR_KEYS, "_r.op", "_r.row", "_r.seq")
+         .write.mode("overwrite").parquet(store.path(version)))
+    return before, spark.read.parquet(store.path(version))
+
+
+def _orders_products(mirror: DataFrame) -> tuple[DataFrame, DataFrame]:
+    live_rows = live(mirror)
+    r = F.col("row")
+    orders = live_rows.where(F.col("table_name") == "orders").select(
+        r["order_id"].try_cast("bigint").alias("order_id"),
+        F.timestamp_millis(r["order_time"].try_cast("bigint")).alias("order_time"),
+        r["product_id"].alias("product_id"), r["quantity"].try_cast("int").alias("quantity"),
+        r["purchaser"].alias("purchaser"))
+    products = live_rows.where(F.col("table_name") == "products").select(
+        F.col("key").alias("product_id"), r["product_name"].alias("product_name"),
+        r["price"].try_cast("decimal(10,4)").alias("price"))
+    return orders, products
+
+
+class JoinedOrders:
+    """Live orders left-joined to live products, updated after each batch of changes.
+
+    A batch touches the orders it changes and the orders of the products it
+    changes; only those rows of the joined table are recomputed.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.mirror = Mirror(self.root + "/mirror")
+        self.result = _Versioned(self.root + "/result")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.result.read(spark)
+
+    def apply(self, messages: DataFrame, batch_id: int) -> bool:
+        from eventide.sources.changelog import debezium_changes
+        spark = messages.sparkSession
+        version = batch_id + 1
+        done = self.result.versions(spark)
+        if done and version <= done[-1]:
+            return False
+        changes = debezium_changes(messages, ["orders", "products"])
+        _before, mirror = _merge_mirror(self.mirror, changes, version)
+        orders, products = _orders_products(mirror)
+        keyed = cdc.keyed(changes)
+        changed_orders = keyed.where(F.col("table_name") == "orders").select(
+            F.col("key").try_cast("bigint").alias("order_id"))
+        changed_products = keyed.where(F.col("table_name") == "products").select(F.col("key").alias("product_id"))
+        touched = (changed_orders
+                   .unionByName(orders.join(changed_products, "product_id", "left_semi").select("order_id"))
+                   .distinct())
+        fresh = (orders.join(touched, "order_id", "left_semi").join(products, "product_id", "left")
+                 .select("order_id", "product_id", "quantity", "purchaser", "product_name", "price"))
+        old = self.result.before(spark, version)
+        if old is not None:
+            fresh = old.join(touched, "order_id", "left_anti").unionByName(fresh)
+        fresh.write.mode("overwrite").parquet(self.result.path(version))
+        return True
+
+
+class HeldTemporalJoin:
+    """Orders joined to the product version valid at their time, each order held until the
+    product changes seen so far have passed its order time.
+
+    The product watermark is the greatest product ``update_time`` seen.  A
+    batch recomputes the orders it changes, the orders of the products it
+    changes and the orders that became ready, and keeps every other row.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.mirror = Mirror(self.root + "/mirror")
+        self.history = _Versioned(self.root + "/product_changes")
+        self.result = _Versioned(self.root + "/result")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.result.read(spark)
+
+    def apply(self, messages: DataFrame, batch_id: int) -> bool:
+        from eventide.sources.changelog import debezium_changes
+        spark = messages.sparkSession
+        version = batch_id + 1
+        done = self.result.versions(spark)
+        if done and version <= done[-1]:
+            return False
+        changes = debezium_changes(messages, ["orders", "products"])
+        _before, mirror = _merge_mirror(self.mirror, changes, version)
+        # Product changes are kept whole (the versions need every change).
+        prior = self.history.before(spark, version)
+        if version not in self.history.versions(spark):
+            new = changes.where(F.col("table_name") == "products")
+            allp = new if prior is None else prior.unionByName(new)
+            allp.dropDuplicates(["seq"]).write.mode("overwrite").parquet(self.history.path(version))
+        product_changes = spark.read.parquet(self.history.path(version))
+        wm_now = product_changes.agg(F.max(F.col("after")["update_time"].try_cast("bigint"))).collect()[0][0]
+        wm_before = (prior.agg(F.max(F.col("after")["update_time"].try_cast("bigint"))).collect()[0][0]
+                     if prior is not None else None)
+        orders, _products = _orders_products(mirror)
+        ready = orders.where(F.unix_millis("order_time") <= F.lit(wm_now if wm_now is not None else -1))
+        keyed = cdc.keyed(changes)
+        changed_orders = keyed.where(F.col("table_name") == "orders").select(
+            F.col("key").try_cast("bigint").alias("order_id"))
+        changed_products = keyed.where(F.col("table_name") == "products").select(F.col("key").alias("product_id"))
+        newly_ready = ready.where(F.unix_millis("order_time") > F.lit(wm_before if wm_before is not None else -1))
+        touched = (changed_orders
+                   .unionByName(orders.join(changed_products, "product_id", "left_semi").select("order_id"))
+                   .unionByName(newly_ready.select("order_id"))
+                   .distinct())
+        versions = cdc.version_history(product_changes)
+        joined = cdc.as_of_join(ready.join(touched, "order_id", "left_semi")
+                                .select("order_id", "order_time", "product_id", "quantity"),
+                                "order_time", versions, "product_id", ["product_name", "price", "currency"])
+        fresh = joined.select("order_id", "order_time", "product_id", "quantity", "product_name", "price",
+                              "currency",
+                              (F.col("price") * F.col("quantity")).cast("decimal(21,4)").alias("total_price"))
+        old = self.result.before(spark, version)
+        if old is not None:
+            fresh = old.join(touched, "order_id", "left_anti").unionByName(fresh)
+        fresh.write.mode("overwrite").parquet(self.result.path(version))
+        return True
+
+
+def run_batches(messages: DataFrame, state, checkpoint: str, available_now: bool = True):
+    """Drive any of the batch-applied states above from a stream of change messages."""
+    writer = (messages.writeStream.foreachBatch(lambda df, b: state.apply(df, b))
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
