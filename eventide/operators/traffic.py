@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.keyed import carry_before, in_bucket, with_bucket
 from eventide.operators.ordering import prior_max, top_n
 
 
@@ -110,7 +111,8 @@ def unique_visitors_bitmap(behavior: DataFrame, size: str = "1 hour") -> DataFra
 
     Hash values are set in fixed-size bitmaps (one per bucket of the hash
     range), so each window's state is bounded by 2^29 bits however many
-    visitors it has; bitmaps merge across tasks with ``bitmap_or_agg``.
+    visitors it has; partial bitmaps built per task are OR-merged in the final
+    aggregation, and the bits set are counted per bucket and summed.
     """
     pv = behavior.where(F.col("behavior") == "pv").select(
         F.window("event_time", size).alias("w"), user_hash29("user_id").alias("h"))
@@ -135,20 +137,24 @@ def approx_unique_visitors(behavior: DataFrame, rsd: float = 0.01) -> DataFrame:
     return out
 
 
-def running_unique_visitors(behavior: DataFrame, size: str = "1 hour") -> DataFrame:
+def running_unique_visitors(behavior: DataFrame, size: str = "1 hour", bucket_s: int = 60) -> DataFrame:
     """Early-firing visitor count: one row per window and user at the user's first ``pv``.
 
     ``visitors_so_far`` counts users whose first view in the window comes at or
-    before that row in ``(event_time, record_id)`` order.
+    before that row in ``(event_time, record_id)`` order.  First sightings are
+    numbered per (window, minute) with the counts of earlier minutes carried
+    forward, so a busy hour is not numbered by one task.
     """
     pv = behavior.where(F.col("behavior") == "pv").withColumn("w", F.window("event_time", size).start)
     first = (pv.groupBy("w", "user_id")
              .agg(F.min(F.struct("event_time", "record_id")).alias("f"))
-             .select("w", "user_id", F.col("f.event_time").alias("first_seen"), F.col("f.record_id").alias("record_id")))
-    from pyspark.sql import Window
-    order = Window.partitionBy("w").orderBy("first_seen", "record_id")
-    return first.select(F.col("w").alias("window_start"), "user_id", "first_seen", "record_id",
-                        F.row_number().over(order).cast("bigint").alias("visitors_so_far"))
+             .select("w", "user_id", F.col("f.event_time").alias("first_seen"),
+                     F.col("f.record_id").alias("record_id")))
+    b = carry_before(with_bucket(first, F.unix_seconds("first_seen"), bucket_s), ["w"],
+                     {"_before": (F.count(F.lit(1)), "sum")})
+    so_far = F.coalesce("_before", F.lit(0)) + F.row_number().over(in_bucket(["w"], ["first_seen", "record_id"]))
+    return b.select(F.col("w").alias("window_start"), "user_id", "first_seen", "record_id",
+                    so_far.cast("bigint").alias("visitors_so_far"))
 
 
 def category_totals(behavior: DataFrame) -> DataFrame:
