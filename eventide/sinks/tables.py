@@ -121,3 +121,27 @@ def missing_partitions(present: DataFrame, column: str, first, last) -> DataFram
     spark = present.sparkSession
     expected = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias(column))
     return expected.join(present.select(column).distinct(), column, "left_anti")
+
+
+def partitions_ready(missing: DataFrame) -> bool:
+    """True when no expected partition is missing (the result of ``missing_partitions`` is empty)."""
+    return missing.isEmpty()
+
+
+def route_messages(checked: DataFrame, messages: DataFrame, audit_path: str, outbox_path: str,
+                   mode: str = "append") -> None:
+    """Blocked messages to the audit table, kept ones to the outbox, from ``suppress_messages`` output."""
+    flagged = messages.join(checked.select("message_id", "blocked", "blocking_status"), "message_id")
+    flagged.where("blocked").write.mode(mode).parquet(audit_path)
+    flagged.where("NOT blocked").drop("blocked", "blocking_status").write.mode(mode).parquet(outbox_path)
+
+
+def append_snapshot(snapshot: DataFrame, path: str) -> None:
+    """Append a list snapshot to the history, partitioned by group and list version."""
+    snapshot.write.mode("append").partitionBy("group_id", "group_list_id").parquet(path)
+
+
+def write_keyed(df: DataFrame, name: str, path: str, key: str, buckets: int = 64) -> None:
+    """Store a result table bucketed and sorted by its key, so later joins on the key skip the shuffle."""
+    (df.write.mode("overwrite").format("parquet").option("path", path)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
