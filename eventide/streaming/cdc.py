@@ -36,10 +36,10 @@ def live(mirror: DataFrame) -> DataFrame:
 
 
 class Mirror:
-    """Mirrored source tables with tombstones, stored as one keyed table."""
+    """Mirrored source tables with tombstones: one keyed table, one folder per source table."""
 
     def __init__(self, root: str):
-        self.table = KeyedTable(root, MIRROR_KEYS, ["seq"])
+        self.table = KeyedTable(root, MIRROR_KEYS, ["seq"], partition_by=["table_name"])
 
     def apply(self, changes: DataFrame, batch_id: int) -> bool:
         # Within a batch only the last change of a key matters; the old image is not stored.
@@ -49,10 +49,18 @@ class Mirror:
         return self.table.read(spark)
 
 
+def mirror_batch(mirror: Mirror, messages: DataFrame, batch_id: int, side_root: str) -> None:
+    """Apply one micro-batch: row changes to the mirror, DDL and unparseable messages to side folders."""
+    from eventide.sources.changelog import canal_ddl, unparseable
+    canal_ddl(messages).write.mode("overwrite").parquet(f"{side_root}/ddl/batch={batch_id}")
+    unparseable(messages).write.mode("overwrite").parquet(f"{side_root}/rejects/batch={batch_id}")
+    mirror.apply(all_changes(messages), batch_id)
+
+
 def mirror_stream(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Keep the mirror current from a stream of change messages."""
-    mirror = Mirror(root)
-    writer = (messages.writeStream.foreachBatch(lambda df, b: mirror.apply(all_changes(df), b))
+    """Keep the mirror current from a stream of change messages; DDL and rejects go beside it."""
+    mirror = Mirror(root + "/tables")
+    writer = (messages.writeStream.foreachBatch(lambda df, b: mirror_batch(mirror, df, b, root + "/side"))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -111,7 +119,7 @@ class MaintainedActivity:
             (merged_rows.groupBy(*MIRROR_KEYS)
              .agg(F.max_by(F.struct("op", "row", "seq"), F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))).alias("_r"))
              .select(*MIRROR_KEYS, "_r.op", "_r.row", "_r.seq")
-             .write.mode("overwrite").parquet(self.mirror.table._path(version)))
+             .write.mode("overwrite").partitionBy("table_name").parquet(self.mirror.table._path(version)))
         mirror = spark.read.parquet(self.mirror.table._path(version))
         interactions = _rows(mirror, "interactive_events")
         tasks = _rows(mirror, "activity_records")
@@ -170,7 +178,7 @@ def _merge_mirror(mirror: Mirror, changes: DataFrame, version: int) -> tuple[Dat
         (rows.groupBy(*MIRROR_KEYS)
          .agg(F.max_by(F.struct("op", "row", "seq"), F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))).alias("_r"))
          .select(*MIRROR_KEYS, "_r.op", "_r.row", "_r.seq")
-         .write.mode("overwrite").parquet(store.path(version)))
+         .write.mode("overwrite").partitionBy("table_name").parquet(store.path(version)))
     return before, spark.read.parquet(store.path(version))
 
 

@@ -39,8 +39,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 class KeyedTable:
     """A Parquet table with a primary key, maintained by idempotent batch merges."""
 
-    def __init__(self, root: str, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, root: str, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str] = ()):
         self.root, self.keys, self.order = root.rstrip("/"), list(keys), list(order)
+        self.partition_by = list(partition_by)
 
     def _path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{version:012d}"
@@ -53,7 +54,11 @@ class KeyedTable:
         v = self.latest_version(spark)
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return spark.read.parquet(self._path(v))
+        return spark.read.parquet(self._path(v)).select(*self._columns(spark, v))
+
+    def _columns(self, spark: SparkSession, version: int) -> list[str]:
+        cols = spark.read.parquet(self._path(version)).columns
+        return self.keys + [c for c in cols if c not in self.keys]
 
     def merge(self, updates: DataFrame, batch_id: int) -> bool:
         """Merge one batch; returns False when the batch was already committed."""
@@ -68,7 +73,10 @@ class KeyedTable:
         merged = (rows.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in self.keys]), order).alias("_r"))
                   .select(*self.keys, "_r.*").select(*cols))
-        merged.write.mode("overwrite").parquet(self._path(version))
+        writer = merged.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self._path(version))
         return True
 
 
