@@ -64,3 +64,29 @@ def running_sum_stream(readings: DataFrame, out_root: str, checkpoint: str, dela
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+COUNT_OUTPUT = "record_id long, mid string, ts long, ordinal long"
+
+
+def _count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (mid,) = key
+    seen = state.get[0] if state.exists else 0
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_ts", "record_id"], kind="stable")
+    ordinals = range(seen + 1, seen + 1 + len(rows))
+    state.update((seen + len(rows),))
+    yield pd.DataFrame({"record_id": rows["record_id"].astype("int64"), "mid": mid,
+                        "ts": rows["ts_ms"].astype("int64"), "ordinal": list(ordinals)})
+
+
+def running_count_stream(starts: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
+    """Ordinal of each app start within its device, counted in arrival order; the count lives in state."""
+    ship_package(starts.sparkSession)
+    out = (starts.where("mid IS NOT NULL").select("record_id", "mid", "ts_ms", "arrival_ts")
+           .groupBy("mid")
+           .applyInPandasWithState(_count, COUNT_OUTPUT, "seen long", "append", GroupStateTimeout.NoTimeout))
+    writer = (out.writeStream.outputMode("append").format("parquet").option("path", out_root)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
