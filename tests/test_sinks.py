@@ -44,3 +44,22 @@ def test_read_partition_reads_only_that_partition(spark, sf, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan and "2024-03-15" in plan
     assert df.count() == read_table(spark, sf, "tracked_events").where("date = '2024-03-15'").count()
+
+
+def test_device_table_gets_install_sources(spark, sf):
+    from eventide.operators.attribution import with_install_source
+    from eventide.plans import tracking
+    devices = tracking.device_profiles(spark, sf)
+    out = with_install_source(devices, tracking.attribute_installs(spark, sf))
+    assert out.count() == devices.count()
+    assert out.where("source_channel IS NOT NULL").count() > 0
+
+
+def test_keyed_result_table_is_bucketed(spark, sf, tmp_path):
+    from eventide.plans import cdc
+    df = cdc.customer_activity(spark, sf)
+    tables.write_keyed(df, "customer_activity_keyed", str(tmp_path / "ca"), "cust_id", buckets=4)
+    back = spark.table("customer_activity_keyed")
+    assert back.count() == df.count()
+    desc = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED customer_activity_keyed").collect()}
+    assert "4" in desc.get("Num Buckets", "")
