@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.times import utc_date, utc_hour
+
 from eventide.sources.topics import json_object_valid
 
 EVENT_EXPORT_SCHEMA = "distinct_id string, event string, type string, time bigint, project string, properties string"
@@ -35,7 +37,7 @@ def import_history(event_lines: DataFrame, user_lines: DataFrame) -> tuple[DataF
         F.lit(0).cast("bigint").alias("track_id"), "distinct_id", lib.alias("lib"), "event",
         F.coalesce("type", F.lit("track")).alias("type"), all_json.alias("all_json"),
         F.lit("normal").alias("remark"), created.alias("created_at"),
-        F.to_date(F.timestamp_seconds(created)).alias("date"), F.hour(F.timestamp_seconds(created)).alias("hour"),
+        utc_date(created).alias("date"), utc_hour(created).alias("hour"),
         "project")
     us = (user_lines.where(json_object_valid(F.col("value")))
           .select(F.from_json("value", USER_EXPORT_SCHEMA).alias("u")).select("u.*"))

@@ -20,7 +20,9 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     Lines with fewer than seven fields or an unreadable time are dropped.
     """
     f = F.split(F.col("line"), " ", -1)
-    t = F.try_to_timestamp(F.try_element_at(f, F.lit(4)), F.lit("dd/MM/yyyy:HH:mm:ss"))
+    # The time field is UTC; the offset is fixed so the session time zone does not apply.
+    t = F.try_to_timestamp(F.concat(F.try_element_at(f, F.lit(4)), F.lit(" +0000")),
+                           F.lit("dd/MM/yyyy:HH:mm:ss Z"))
     return (lines.select("line_id", F.size(f).alias("_n"), F.try_element_at(f, F.lit(1)).alias("ip"),
                          F.try_element_at(f, F.lit(2)).alias("user_id"), t.alias("event_time"),
                          F.try_element_at(f, F.lit(6)).alias("method"), F.try_element_at(f, F.lit(7)).alias("url"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from eventide.functions.times import utc_date, utc_hour
 from eventide.session import ship_package
 
 AGENT_LIMIT = 2047
@@ -94,7 +95,8 @@ def decode_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
                       F.coalesce(F.col("j.lib").getField("$lib"), F.col("j.properties").getField("$lib")).alias("lib"),
                       F.coalesce("forwarded_for", "remote_addr").alias("ip"), agent.alias("user_agent"),
                       remark.alias("remark"), F.unix_seconds("received_at").alias("created_at"),
-                      F.to_date("received_at").alias("date"), F.hour("received_at").alias("hour"), "all_json"))
+                      utc_date(F.unix_seconds("received_at")).alias("date"),
+                      utc_hour(F.unix_seconds("received_at")).alias("hour"), "all_json"))
     no_payload = r.where(F.col("project").isNull() | F.col("_field").isNull()).select(
         "request_id", F.lit(None).cast("int").alias("event_index"),
         F.when(F.col("project").isNull(), F.lit("no project")).otherwise(F.lit("no payload")).alias("reason"))
