@@ -98,29 +98,18 @@ class MaintainedActivity:
         if done and version <= done[-1]:
             return False
         changes = canal_changes(messages).where(F.col("table_name").isin(*ACTIVITY_TABLES))
-        prior = committed_versions(spark, self.mirror.table.root)
-        prior = [v for v in prior if v < version]
-        before = spark.read.parquet(self.mirror.table._path(prior[-1])) if prior else None
+        keys = cdc.keyed(changes).select("table_name", "key").distinct()
         # Customers touched: the new and old image of every change, and the
         # customer a changed key had in the mirror before this batch.
         touched = changes.select(F.explode(F.array(F.col("after")["cust_id"], F.col("before")["cust_id"]))
                                  .alias("cust_id"))
+        before = self.mirror.table.read_touched(spark, keys, below=version)
         if before is not None:
-            keys = cdc.keyed(changes).select("table_name", "key").distinct()
-            old = (before.join(keys, MIRROR_KEYS, "left_semi").where(F.col("op") != "delete")
-                   .select(F.col("row")["cust_id"].alias("cust_id")))
-            touched = touched.unionByName(old)
+            touched = touched.unionByName(before.where(F.col("op") != "delete")
+                                          .select(F.col("row")["cust_id"].alias("cust_id")))
         touched = touched.distinct()
-        # Merge into the mirror unless this batch's version is already there.
-        if version not in committed_versions(spark, self.mirror.table.root):
-            merged_rows = mirror_changes(changes).drop("old")
-            if before is not None:
-                merged_rows = before.select(*merged_rows.columns).unionByName(merged_rows)
-            (merged_rows.groupBy(*MIRROR_KEYS)
-             .agg(F.max_by(F.struct("op", "row", "seq"), F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))).alias("_r"))
-             .select(*MIRROR_KEYS, "_r.op", "_r.row", "_r.seq")
-             .write.mode("overwrite").partitionBy("table_name").parquet(self.mirror.table._path(version)))
-        mirror = spark.read.parquet(self.mirror.table._path(version))
+        self.mirror.apply(changes, batch_id)
+        mirror = self.mirror.table.read(spark, below=version + 1)
         interactions = _rows(mirror, "interactive_events")
         tasks = _rows(mirror, "activity_records")
         nullsafe = touched.withColumnRenamed("cust_id", "_c")
@@ -166,20 +155,11 @@ class _Versioned:
         return spark.read.parquet(self.path(older[-1])) if older else None
 
 
-def _merge_mirror(mirror: Mirror, changes: DataFrame, version: int) -> tuple[DataFrame | None, DataFrame]:
-    """Mirror before this batch and after it (written once per version)."""
+def _merge_mirror(mirror: Mirror, changes: DataFrame, version: int) -> DataFrame:
+    """The mirror after this batch (the merge is skipped when already committed)."""
     spark = changes.sparkSession
-    store = _Versioned(mirror.table.root)
-    before = store.before(spark, version)
-    if version not in store.versions(spark):
-        rows = mirror_changes(changes).drop("old")
-        if before is not None:
-            rows = before.select(*rows.columns).unionByName(rows)
-        (rows.groupBy(*MIRROR_KEYS)
-         .agg(F.max_by(F.struct("op", "row", "seq"), F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))).alias("_r"))
-         .select(*MIRROR_KEYS, "_r.op", "_r.row", "_r.seq")
-         .write.mode("overwrite").partitionBy("table_name").parquet(store.path(version)))
-    return before, spark.read.parquet(store.path(version))
+    mirror.apply(changes, version - 1)
+    return mirror.table.read(spark, below=version + 1)
 
 
 def _orders_products(mirror: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -219,7 +199,7 @@ class JoinedOrders:
         if done and version <= done[-1]:
             return False
         changes = debezium_changes(messages, ["orders", "products"])
-        _before, mirror = _merge_mirror(self.mirror, changes, version)
+        mirror = _merge_mirror(self.mirror, changes, version)
         orders, products = _orders_products(mirror)
         keyed = cdc.keyed(changes)
         changed_orders = keyed.where(F.col("table_name") == "orders").select(
@@ -263,7 +243,7 @@ class HeldTemporalJoin:
         if done and version <= done[-1]:
             return False
         changes = debezium_changes(messages, ["orders", "products"])
-        _before, mirror = _merge_mirror(self.mirror, changes, version)
+        mirror = _merge_mirror(self.mirror, changes, version)
         # Product changes are kept whole (the versions need every change).
         prior = self.history.before(spark, version)
         if version not in self.history.versions(spark):
