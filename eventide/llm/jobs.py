@@ -15,6 +15,7 @@ from eventide.llm import (
     pseudo_likelihood,
     quality,
     repeated_lines,
+    similar_texts,
 )
 from eventide.session import ship_package
 
@@ -83,4 +84,5 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
-    raise NotImplementedError
+    """Groups of documents whose runs of three words are at least 90 percent alike."""
+    return similar_texts.group_similar(_table(spark, base, "documents"), words=3, percent=90)
