@@ -40,3 +40,27 @@ def components(links: DataFrame) -> DataFrame:
     stars = links.groupBy("a").agg(F.min("b").alias("b"))
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         stars.select("b", "b").distinct())
+
+
+def dealt(groups: DataFrame, size: int, inner: bool = False) -> DataFrame:
+    """``doc_id``, its ``block`` and the ``trees`` in which it meets the rest of its group.
+
+    ``groups`` is a result of :func:`components`.  Groups of up to ``size``
+    nodes share trees of about that many; a larger one is cut into blocks of
+    half as many, and every two blocks meet in one tree, with ``inner`` also
+    each block with itself.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
+    shards = max(1, -(-groups.count() // size))
+    blocks = F.ceil(F.col("n") * 2 / size).cast("int")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks").cast("long")).cast("int")
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    if not inner:
+        others = F.filter(others, lambda k: k != F.col("block"))
+    pairs = F.transform(others, lambda k: F.struct(
+        F.col("component").alias("of"), F.least(k, "block").alias("a"), F.greatest(k, "block").alias("b")))
+    alone = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(shards)).alias("of"), F.lit(-1).alias("a"),
+                             F.lit(-1).alias("b")))
+    return (groups.join(sizes, "component").withColumn("blocks", blocks).withColumn("block", block)
+            .select(F.col("node").alias("doc_id"), "block",
+                    F.when(F.col("n") <= size, alone).otherwise(pairs).alias("trees")))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from eventide.llm import (
     fingerprints,
     language,
+    near_vectors,
     packing,
     piece_models,
     pseudo_likelihood,
     quality,
     repeated_lines,
+    repeated_passages,
     similar_texts,
 )
 from eventide.session import ship_package
@@ -76,11 +78,16 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def embedding_links(spark: SparkSession, base: str) -> DataFrame:
-    raise NotImplementedError
+    """Links, group and representative of every vector among those with a cosine of 0.9 or more."""
+    return near_vectors.link_near(_table(spark, base, "embeddings"), threshold=0.9)
 
 
-def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
-    raise NotImplementedError
+def passage_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings of earlier ones."""
+    found = repeated_passages.remove_repeated_passages(_table(spark, base, "documents").select("doc_id", "text"))
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.components import components
+from eventide.llm.components import components, dealt
 from eventide.llm.storage import stored
 from eventide.llm.texts import mixed, shingles, slices, text_bytes
 
@@ -175,21 +175,6 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_key binary, parts array<long>")
 
 
-def _trees(groups: DataFrame) -> DataFrame:
-    """``doc_id`` with the trees it belongs to: one for a small group, one per pair of blocks of a large one."""
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    shards = max(1, -(-groups.count() // TREE_SETS))
-    blocks = F.ceil(F.col("n") * 2 / TREE_SETS).cast("int")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks").cast("long")).cast("int")
-    pairs = F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")),
-        lambda k: F.struct(F.col("component").alias("of"), F.least(k, "block").alias("a"), F.greatest(k, "block").alias("b")))
-    alone = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(shards)).alias("of"), F.lit(-1).alias("a"),
-                             F.lit(-1).alias("b")))
-    return (groups.join(sizes, "component").withColumn("blocks", blocks).withColumn("block", block)
-            .select(F.col("node").alias("doc_id"), F.when(F.col("n") <= TREE_SETS, alone).otherwise(pairs).alias("trees")))
-
-
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -221,7 +206,7 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
 
     trees = "trees array<struct<of:long,a:int,b:int>>"
-    members = docs.select("doc_id", "text").join(_trees(groups), "doc_id").mapInArrow(
+    members = docs.select("doc_id", "text").join(dealt(groups, TREE_SETS).drop("block"), "doc_id").mapInArrow(
         sets, f"doc_id long, {trees}, keys binary")
     links = members.select("doc_id", "keys", F.explode("trees").alias("tree")).groupBy("tree").applyInPandas(
         join, "a long, b long")
