@@ -25,7 +25,7 @@ from eventide.llm.texts import PrefixHash, mixed, text_bytes
 WIDTH, ANCHOR = 50, 24
 REACH = WIDTH - ANCHOR
 # Bytes of text handled in one slice, and bytes whose anchors are compared in one task.
-SLICE, BUCKET = 4 << 20, 16 << 20
+SLICE, BUCKET = 4 << 20, 4 << 20
 _RECORD = np.dtype([("gram", "<u4"), ("around", "<u4"), ("more", "<u2")])
 _CONTEXT = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
@@ -107,25 +107,36 @@ def suffix_order(data: np.ndarray, start: np.ndarray, width: int) -> tuple[np.nd
 
 
 def earlier_passages(data: np.ndarray, start: np.ndarray, size: np.ndarray, doc: np.ndarray) -> tuple:
-    """Record and offset of each passage that also stands in a record of a smaller ``doc``."""
+    """Record and offset of passages that also stand in a record of a smaller ``doc``.
+
+    Of passages next to each other the first and the last are enough, since the
+    two cover what lies between.  Hashes propose them and the suffix sort
+    decides; should it reject one, all passages are sorted.
+    """
     count = size - WIDTH + 1
     of = np.repeat(np.arange(len(size)), count)
     offset = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
     at = start[of] + offset
-    value = PrefixHash(data).of(at, at + WIDTH)
-    by = np.argsort(value)
-    first = np.flatnonzero(np.concatenate(([True], value[by][1:] != value[by][:-1]))) if len(by) else by
-    if not len(by):
+    if not len(at):
         return of, offset
-    docs = doc[of[by]]
-    several = np.minimum.reduceat(docs, first) < np.maximum.reduceat(docs, first)
-    shared = by[np.repeat(several, np.diff(np.append(first, len(by))))]
-    if not len(shared):
-        return of[:0], offset[:0]
-    order, same = suffix_order(data, at[shared], WIDTH)
-    shared = shared[order]
-    least = np.minimum.reduceat(doc[of[shared]], np.flatnonzero(~same))[np.cumsum(~same) - 1]
-    found = shared[least < doc[of[shared]]]
+    value, owner = PrefixHash(data).of(at, at + WIDTH), doc[of]
+    by = np.lexsort((owner, value))
+    new = np.concatenate(([True], value[by][1:] != value[by][:-1]))
+    earliest = np.empty(len(at), np.int64)
+    earliest[by] = by[np.flatnonzero(new)][np.cumsum(new) - 1]
+    again = np.concatenate(([False], owner[earliest] < owner, [False]))
+    next_to = np.concatenate(([False], of[1:] == of[:-1], [False]))
+    inner = again[:-2] & next_to[:-1] & again[2:] & next_to[1:]
+    for picked in (np.flatnonzero(again[1:-1] & ~inner), np.flatnonzero(again[1:-1])):
+        sorted_ = np.union1d(picked, earliest[picked])
+        if not len(sorted_):
+            return of[:0], offset[:0]
+        order, same = suffix_order(data, at[sorted_], WIDTH)
+        sorted_ = sorted_[order]
+        least = np.minimum.reduceat(owner[sorted_], np.flatnonzero(~same))[np.cumsum(~same) - 1]
+        found = sorted_[least < owner[sorted_]]
+        if np.isin(picked, found).all():
+            break
     return of[found], offset[found]
 
 
