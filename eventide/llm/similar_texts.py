@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components, dealt
-from eventide.llm.storage import stored
+from eventide.llm.storage import hash_filter, passes, stored
 from eventide.llm.texts import mixed, shingles, slices, text_bytes
 
 # Sets joined in one tree; larger groups are cut into blocks that meet in pairs.
@@ -187,29 +187,41 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     sketches = stored(_sketches(docs.where("doc_id IS NOT NULL"), words, percent), "sketches")
     some = sketches.where("n_shingles > 0")
     classes = some.groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    parts = some.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", F.explode("parts").alias("part"))
+    context = docs.sparkSession.sparkContext
+    repeated = some.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    shared_parts = context.broadcast(hash_filter(repeated.select("part")))
+
+    def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            value = np.array(batch["parts"].flatten())
+            row = np.repeat(np.arange(len(batch)), np.diff(batch["parts"].offsets))
+            has = passes(shared_parts.value, value)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row[has])), pa.array(value[has])],
+                                             ["doc_id", "part"])
+
+    parts = stored(some.select("doc_id", "parts").mapInArrow(meeting, "doc_id long, part long").join(
+        classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "parts")
     shared = parts.groupBy("part").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = stored(components(parts.join(shared, "part").where("doc_id <> first").select("doc_id", "first")), "groups")
+    members = context.broadcast(hash_filter(groups.select(F.xxhash64("node"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(passes(members.value, batch["mark"].to_numpy())))
             for part, keys, bounds in _sets(batch, words):
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["trees"],
-                     pa.array([keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
-                    ["doc_id", "trees", "keys"])
+                    [part["doc_id"], pa.array([keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
+                    ["doc_id", "keys"])
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["doc_id"].to_numpy()
         found = tree_join([np.frombuffer(k, np.uint64) for k in rows["keys"]], percent)
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
 
-    trees = "trees array<struct<of:long,a:int,b:int>>"
-    members = docs.select("doc_id", "text").join(dealt(groups, TREE_SETS).drop("block"), "doc_id").mapInArrow(
-        sets, f"doc_id long, {trees}, keys binary")
-    links = members.select("doc_id", "keys", F.explode("trees").alias("tree")).groupBy("tree").applyInPandas(
-        join, "a long, b long")
+    keys = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).mapInArrow(
+        sets, "doc_id long, keys binary")
+    trees = keys.join(dealt(groups, TREE_SETS), "doc_id").select("doc_id", "keys", F.explode("trees").alias("tree"))
+    links = trees.groupBy("tree").applyInPandas(join, "a long, b long")
     joined = components(links).select(F.col("node").alias("first"), "component")
     named = classes.join(joined, "first", "left").select("set_key", F.coalesce("component", "first").alias("component_id"))
     found = some.select("doc_id", "n_shingles", "set_key").join(named, "set_key").drop("set_key")
