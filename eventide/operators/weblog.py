@@ -9,7 +9,7 @@ from eventide.operators.ordering import prior_max
 from eventide.operators.traffic import sliding_top_with_lateness
 
 # Static resources are not page requests (case-sensitive suffixes of the URL).
-STATIC_SUFFIX = r"\.(css|js|png|ico)$"
+STATIC_SUFFIX = r"\.(css|js|png|ico)\z"
 # Lines per arrival bucket of the watermark scan.
 LINES_PER_BUCKET = 100_000
 

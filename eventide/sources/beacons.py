@@ -78,8 +78,8 @@ def decode_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     ev = staged.where(F.col("_items").isNotNull()).select(
         "request_id", "project", "received_at", "remark_arg", "user_agent", "remote_addr", "forwarded_for",
         F.posexplode("_items").alias("event_index", "all_json"))
-    text_id = F.regexp_like(F.col("all_json"), F.lit(r'"distinct_id"\s*:\s*"')) & \
-        F.json_object_keys("all_json").isNotNull()
+    top_id = F.try_variant_get(F.try_parse_json("all_json"), "$.distinct_id", "variant")
+    text_id = F.schema_of_variant(top_id) == "STRING"
     ev = ev.withColumn("_ok", F.coalesce(text_id, F.lit(False)))
     bad_event = ev.where(~F.col("_ok")).select("request_id", F.col("event_index").cast("int"),
                                                F.lit("event without a text distinct_id").alias("reason"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.numbers import plain_number
+
 APP_START_FIELDS = ["area", "uid", "os", "ch", "appid", "mid", "type", "vs", "ts"]
 APP_START_SCHEMA = ", ".join(f"{f} string" for f in APP_START_FIELDS)
 
@@ -52,7 +54,7 @@ def sensor_readings(records: DataFrame) -> DataFrame:
         "record_id", "arrival_ts", F.size(p).alias("_n"),
         p.getItem(0).alias("sensor_id"),
         p.getItem(1).try_cast("bigint").alias("epoch_s"),
-        p.getItem(2).try_cast("double").alias("temperature"),
+        plain_number(p.getItem(2)).alias("temperature"),
     )
     return (parsed
             .where((F.col("_n") == 3) & F.col("epoch_s").isNotNull() & F.col("temperature").isNotNull())
@@ -61,8 +63,9 @@ def sensor_readings(records: DataFrame) -> DataFrame:
 
 
 def json_object_valid(value: Column) -> Column:
-    """True when the text parses as a JSON object (not an array or scalar)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the text parses as a JSON object (not an array or scalar), with nothing after it."""
+    strict = F.try_parse_json(value).isNotNull() & F.rtrim(value).endswith("}")
+    return F.coalesce(F.json_object_keys(value).isNotNull() & strict, F.lit(False))
 
 
 def app_starts(records: DataFrame, with_rejects: bool = False) -> DataFrame:
