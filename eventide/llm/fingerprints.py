@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.storage import stored
+
 # Clause digests kept in a fingerprint for likeness; a text with fewer has all of them.
 SKETCH = 64
 _DIGITS = 8
@@ -78,7 +80,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     bucket = F.expr(f"(doc_id - {low}L) div {width}L")
     firsts = ids.groupBy(bucket.alias("bucket")).agg(F.min("doc_id").alias("doc_id"))
     last = (high - low) // width
-    guests = firsts.selectExpr("doc_id", f"coalesce(lag(bucket) OVER (ORDER BY bucket), {last}L) AS bucket")
+    # Stored, so that its size is known when the join with the texts is planned.
+    guests = stored(firsts.selectExpr("doc_id", f"coalesce(lag(bucket) OVER (ORDER BY bucket), {last}L) AS bucket"), "firsts")
     rows = docs.where("doc_id IS NOT NULL").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), fingerprint(F.col("text")).alias("mark"))
     rows = rows.select("*", bucket.alias("bucket"), F.lit(False).alias("guest")).unionByName(

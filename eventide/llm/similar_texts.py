@@ -24,6 +24,8 @@ from eventide.llm.texts import mixed, shingles, slices, text_bytes
 # Sets joined in one tree; larger groups are cut into blocks that meet in pairs.
 TREE_SETS = 1000
 FAN = 8
+# Bytes of text whose n-grams a task holds at once.
+TEXT_BYTES = 1 << 20
 _BITS = 4096
 # Sizes up to this factor apart share a split of the n-grams.
 _CLASS_RATIO = 1.5
@@ -152,7 +154,7 @@ def tree_join(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     data, starts = text_bytes(batch["text"])
-    for a, b in slices(starts):
+    for a, b in slices(starts, TEXT_BYTES):
         yield batch.slice(a, b - a), *shingles(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], words)
 
 
