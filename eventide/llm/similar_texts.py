@@ -48,22 +48,25 @@ def _splits(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np
     return row[used], level[used], differ[used]
 
 
+def _parts(differ: np.ndarray) -> np.ndarray:
+    """Parts of a split whose sets may have ``differ`` differing n-grams; more than can be spoilt."""
+    return (differ + 1) * 8 // 5 + 1
+
+
 def signatures(keys: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of parts of each set, and the set of each hash; sets at least ``percent`` alike share one.
+    """Hashes of all parts of each set, split after split, and the set of each hash.
 
-    A set names its fullest parts, as many as make sure that one of them stays
-    whole; parts as full as the last of these are named as well.
+    The last four bits of a hash tell how many n-grams the part holds, up to 15.
     """
     sizes = np.diff(bounds)
     rows, hashes = [], []
     order = np.repeat(np.arange(len(sizes)), sizes)
-    for turn in range(2):
-        row, level, differ = _splits(sizes, percent)
-        first = np.unique(row, return_index=True)[1]
-        pick = first if turn == 0 else np.setdiff1d(np.arange(len(row)), first)
-        row, level, differ = row[pick], level[pick], differ[pick]
-        parts = np.zeros(len(sizes), np.int64)
-        parts[row] = (differ + 1) * 13 // 10 + 1
+    splits = _splits(sizes, percent)
+    first = np.unique(splits[0], return_index=True)[1]
+    for pick in (first, np.setdiff1d(np.arange(len(splits[0])), first)):
+        row, level, differ = (x[pick] for x in splits)
+        parts, depth = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.uint64)
+        parts[row], depth[row] = _parts(differ), level
         base = np.concatenate(([0], np.cumsum(parts)))
         has = parts[order] > 0
         key, of = mixed(keys[has]), order[has]
@@ -72,18 +75,31 @@ def signatures(keys: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
         low, high = (np.bincount(at, (key >> np.uint64(s)) & np.uint64((1 << 26) - 1), base[-1]).astype(np.uint64)
                      for s in (0, 26))
         owner = np.repeat(np.arange(len(sizes)), parts)
-        place = np.arange(base[-1]) - base[owner]
-        depth = np.zeros(len(sizes), np.uint64)
-        needed, depth[row] = np.zeros(len(sizes), np.int64), level
-        needed[row] = differ + 1
-        fullest = np.lexsort((-n, owner))
-        least = np.zeros(len(sizes), np.int64)
-        least[row] = n[fullest][base[row] + needed[row] - 1]
-        named = n >= least[owner]
-        owner, place = owner[named], place[named].astype(np.uint64)
+        place = (np.arange(base[-1]) - base[owner]).astype(np.uint64)
+        value = mixed(mixed(low + mixed(high)) + (depth[owner] << np.uint64(32)) + place)
         rows.append(owner)
-        hashes.append(mixed(mixed(low[named] + mixed(high[named])) + (depth[owner] << np.uint64(32)) + place))
-    return np.concatenate(hashes), np.concatenate(rows)
+        hashes.append(value & ~np.uint64(15) | np.minimum(n, 15).astype(np.uint64))
+    rows, hashes = np.concatenate(rows), np.concatenate(hashes)
+    order = np.argsort(rows, kind="stable")
+    return hashes[order], rows[order]
+
+
+def named_parts(hashes: np.ndarray, sizes: np.ndarray, percent: int, shared: np.ndarray) -> np.ndarray:
+    """Which hashes of :func:`signatures` have to be compared, given those that other sets may share.
+
+    With ``d`` differing n-grams, the first ``d + 1`` parts of two sets in any
+    order common to all have one in common.  Parts that no other set has come
+    first, then the fullest, so a set with more than ``d`` parts of its own
+    meets nothing, whatever phrases it borrows.
+    """
+    row, _, differ = _splits(sizes, percent)
+    differ = differ[np.argsort(row, kind="stable")]
+    split = np.repeat(np.arange(len(differ)), _parts(differ))
+    order = np.lexsort((hashes, -(hashes & np.uint64(15)).astype(np.int64), shared, split))
+    place = np.empty(len(hashes), np.int64)
+    place[order] = np.arange(len(hashes))
+    start = np.cumsum(_parts(differ)) - _parts(differ)
+    return shared & (place - start[split] <= differ[split])
 
 
 def _overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -166,11 +182,10 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 digests = [hashlib.blake2b(keys[a:b].tobytes(), digest_size=16).digest()
                            for a, b in zip(bounds, bounds[1:])]
                 value, row = signatures(keys, bounds, percent)
-                value = value[np.argsort(row, kind="stable")].view(np.int64)
                 ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(part)))))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(np.diff(bounds), pa.int64()), pa.array(digests, pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value))],
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64)))],
                     ["doc_id", "n_shingles", "set_key", "parts"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -190,18 +205,20 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     some = sketches.where("n_shingles > 0")
     classes = some.groupBy("set_key").agg(F.min("doc_id").alias("first"))
     context = docs.sparkSession.sparkContext
-    repeated = some.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = some.select(F.hash("set_key").alias("set"), F.explode("parts").alias("part")).groupBy("part").agg(
+        F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
     shared_parts = context.broadcast(hash_filter(repeated.select("part")))
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             value = np.array(batch["parts"].flatten())
             row = np.repeat(np.arange(len(batch)), np.diff(batch["parts"].offsets))
-            has = passes(shared_parts.value, value)
+            shared = passes(shared_parts.value, value)
+            has = named_parts(value.view(np.uint64), batch["n_shingles"].to_numpy(), percent, shared)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row[has])), pa.array(value[has])],
                                              ["doc_id", "part"])
 
-    parts = stored(some.select("doc_id", "parts").mapInArrow(meeting, "doc_id long, part long").join(
+    parts = stored(some.select("doc_id", "n_shingles", "parts").mapInArrow(meeting, "doc_id long, part long").join(
         classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "parts")
     shared = parts.groupBy("part").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = stored(components(parts.join(shared, "part").where("doc_id <> first").select("doc_id", "first")), "groups")
