@@ -14,6 +14,7 @@ import io
 import math
 import zipfile
 from collections.abc import Sequence
+from urllib.parse import quote
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from eventide.session import ship_package
 
 SHEET_ROW_LIMIT = 1_048_575  # data rows per sheet, after the header row
+NULL_GROUP = "__HIVE_DEFAULT_PARTITION__"  # folder of the rows without a group, as Spark names it
 MANIFEST_SCHEMA = "group_key string, part int, path string, rows long, bytes long"
 
 _CONTENT_TYPES = (
@@ -102,9 +104,9 @@ def export_workbooks(df: DataFrame, by: str, path: str, order: Sequence[str] = (
     """Write one workbook per value of ``by`` (split into parts beyond ``rows_per_file``); returns the manifest."""
     ship_package(df.sparkSession)
     counts = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    parts = counts.select(by, F.greatest(F.ceil(F.col("_n") / rows_per_file), F.lit(1)).cast("int").alias("_parts"))
+    parts = counts.select(F.col(by).alias("_group"), F.greatest(F.ceil(F.col("_n") / rows_per_file), F.lit(1)).cast("int").alias("_parts"))
     cols = df.columns
-    staged = (df.join(parts, by)
+    staged = (df.join(parts, F.col(by).eqNullSafe(F.col("_group"))).drop("_group")
               .withColumn("_part", F.pmod(F.xxhash64(*cols), F.col("_parts")).cast("int"))
               .drop("_parts"))
     root = path.rstrip("/")
@@ -116,13 +118,13 @@ def export_workbooks(df: DataFrame, by: str, path: str, order: Sequence[str] = (
         if order:
             body = body.sort_values(list(order), kind="stable")
         data = workbook_bytes(body.reset_index(drop=True), null_text=null_text)
-        safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in str(key))
+        safe = NULL_GROUP if pd.isna(key) else quote(str(key), safe="")
         target = f"{root}/{by}={safe}/part-{part:05d}.xlsx"
         filesystem, rel = fs.FileSystem.from_uri(target) if "://" in target else (fs.LocalFileSystem(), target)
         filesystem.create_dir(rel.rsplit("/", 1)[0], recursive=True)
         with filesystem.open_output_stream(rel) as out:
             out.write(data)
-        return pd.DataFrame([{"group_key": str(key), "part": part, "path": target, "rows": len(body),
+        return pd.DataFrame([{"group_key": None if pd.isna(key) else str(key), "part": part, "path": target, "rows": len(body),
                               "bytes": len(data)}])
 
     return staged.groupBy(by, "_part").applyInPandas(write, MANIFEST_SCHEMA)
