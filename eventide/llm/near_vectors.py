@@ -1,9 +1,9 @@
-"""Near-duplicate vectors, found by descent through a graph of nearest neighbours.
+"""Near-duplicate vectors, found in the leaves of random trees.
 
-Every vector keeps a list of its nearest ones so far.  Vectors that stand in
-one neighbourhood are compared with each other, which improves the lists, until
-an audit against all vectors finds enough of the links.  Near groups are then
-compared in full, so a vector with more links than its list holds loses none.
+A random plane parts two vectors with a chance that depends on their angle
+alone.  So many trees are grown that any pair near enough to link shares a leaf
+of one of them but for a chance of ``MISSED``, whatever else the table holds.
+Leaves tell which vectors form a group; groups are then compared in full.
 """
 
 from __future__ import annotations
@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 from eventide.llm.components import components, dealt
 from eventide.llm.storage import stored
 
-NEIGHBOURS = 8
-# Random trees whose leaves give the first neighbours, and vectors compared in one leaf.
-TREES, LEAF = 3, 256
-# Vectors of one neighbourhood compared at once, and neighbourhoods handled in one task.
-NEAR, BATCH = 48, 2048
-AUDITED, RECALL = 200, 0.99
-_SLACK = 1e-5
-_NEAREST = "id long, s array<float>, b array<long>, low long"
+# Vectors in a leaf on average; one with over four times as many is cut into blocks.
+LEAF = 1024
+# Chance that a pair right at the threshold shares no leaf; nearer pairs have less.
+MISSED = 1e-6
+# What two unit vectors rounded to half precision can lose of their cosine, and more.
+_SLACK = 2e-3
 
 
 def _unit(vector) -> bytes | None:
@@ -46,97 +44,62 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["vec_id", "unit"])
 
 
-def _nearest(ids: np.ndarray, x: np.ndarray, k: int, threshold: float) -> list[tuple]:
-    """For each vector its ``k`` nearest others, and the smallest id among all near enough to link."""
-    near = x @ x.T
-    np.fill_diagonal(near, -2)
-    k = min(k, len(ids) - 1)
-    if k < 1:
-        return []
-    best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    value = np.round(np.take_along_axis(near, best, 1), 3)
-    low = np.where(near >= threshold - _SLACK, ids[None], np.iinfo(np.int64).max).min(1)
-    low = np.minimum(low, ids)
-    return [(i, v, ids[b], m) for i, v, b, m in zip(ids, value, best, low)]
-
-
 def _matrix(units: pd.Series, kind=np.float64) -> np.ndarray:
     return np.frombuffer(b"".join(units), kind).reshape(len(units), -1)
 
 
-def _leaves(vectors: DataFrame, depth: int, turn: int) -> DataFrame:
-    """Every vector with the leaves of random trees that it falls into."""
+def forest(n: int, threshold: float) -> tuple[int, int]:
+    """Number and depth of the trees that ``n`` vectors need."""
+    depth = max(0, int(np.ceil(np.log2(max(n, 1) / LEAF))))
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** depth
+    return (1 if together == 1 else int(np.ceil(np.log(MISSED) / np.log1p(-together)))), depth
+
+
+def _leaves(vectors: DataFrame, trees: int, depth: int) -> DataFrame:
+    """Every vector in half precision with the leaf of each tree that it falls into, as ``key``."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = np.zeros((len(batch), TREES), np.int64)
+            leaves = np.zeros((len(batch), trees), np.int64)
             units = batch["unit"].to_pylist()
             sizes = np.array([len(u) for u in units])
             for size in set(sizes.tolist()):
                 rows = np.flatnonzero(sizes == size)
-                planes = np.random.default_rng(turn).normal(size=(size // 8, TREES * depth))
-                bits = (_matrix([units[i] for i in rows]) @ planes > 0).reshape(len(rows), TREES, depth)
+                planes = np.random.default_rng(size).normal(size=(size // 8, trees * depth))
+                bits = (_matrix([units[i] for i in rows]) @ planes > 0).reshape(len(rows), trees, depth)
                 leaves[rows] = (bits * (1 << np.arange(depth))).sum(2)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves.tolist(), pa.list_(pa.int64()))],
-                                             ["id", "unit", "leaves"])
-
-    placed = vectors.select("id", "unit").mapInArrow(place, "id long, unit binary, leaves array<long>")
-    return placed.select("id", "unit", F.posexplode("leaves").alias("tree", "leaf")).select(
-        "id", "unit", F.struct("tree", "leaf", F.length("unit").alias("size")).alias("key"))
-
-
-def _chunked(rows: DataFrame, size: int) -> DataFrame:
-    """``rows`` with a ``chunk`` number that splits keys of more than ``size`` rows."""
-    counts = rows.groupBy("key").agg(F.count("*").alias("n"))
-    chunk = F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("n") / size).cast("long"))
-    return rows.join(counts, "key").withColumn("chunk", chunk).drop("n")
-
-
-def _merged(lists: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest of all lists of each vector."""
-    pairs = F.flatten(F.collect_list(F.arrays_zip("s", "b")))
-    return lists.groupBy("id").agg(F.slice(F.sort_array(F.array_distinct(pairs), False), 1, k).alias("near"),
-                                   F.min("low").alias("low"))
-
-
-def _descend(lists: DataFrame, vectors: DataFrame, k: int, threshold: float) -> DataFrame:
-    """Lists improved by comparing all vectors that have, or are, a neighbour of the same vector."""
-    def compare(part: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, rows in part.groupby(["at", "chunk"], sort=False):
-            x = _matrix(rows["unit"]).astype(np.float32)
-            found += _nearest(rows["id"].to_numpy(), x, k, threshold)
-        return pd.DataFrame(found, columns=["id", "s", "b", "low"])
-
-    links = lists.select(F.col("id").alias("at"), F.explode("near.b").alias("id"))
-    around = links.union(links.select("id", "at")).union(lists.select("id", "id")).distinct()
-    around = _chunked(around.withColumnRenamed("at", "key"), NEAR).withColumnRenamed("key", "at")
-    batches = max(1, lists.count() // BATCH)
-    better = (around.join(vectors.select("id", "unit"), "id")
-              .groupBy(F.pmod(F.xxhash64("at", "chunk"), F.lit(batches)), F.length("unit"))
-              .applyInPandas(compare, _NEAREST))
-    old = lists.select("id", F.col("near.s").alias("s"), F.col("near.b").alias("b"), "low")
-    return _merged(old.union(better), k)
-
-
-def _audited(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of the links of a few fixed vectors, compared with all, whose ends are in one group."""
-    named = vectors.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "unit", F.coalesce("component", "id").alias("component"))
-    asked = named.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pandas()
-            for size, part in rows.groupby(rows["unit"].str.len()):
-                q = asked[asked["unit"].str.len() == size]
-                if len(q):
-                    link = _matrix(part["unit"]) @ _matrix(q["unit"]).T >= threshold
-                    link &= part["id"].to_numpy()[:, None] != q["id"].to_numpy()
-                    same = part["component"].to_numpy()[:, None] == q["component"].to_numpy()
-                    yield pa.RecordBatch.from_pydict({"n": [int(link.sum())], "found": [int((link & same).sum())]})
+            half = [np.frombuffer(u).astype(np.float16).tobytes() for u in units]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(half, pa.binary()), pa.array(leaves.tolist(), pa.list_(pa.int64()))],
+                ["id", "half", "leaves"])
+
+    placed = vectors.select("id", "unit").mapInArrow(place, "id long, half binary, leaves array<long>")
+    return placed.select("id", "half", F.posexplode("leaves").alias("tree", "leaf")).select(
+        "id", "half", F.struct("tree", "leaf", F.length("half").alias("size")).alias("key"))
+
+
+def _met(leaves: DataFrame, size: int) -> DataFrame:
+    """``leaves`` with the ``pair`` of blocks to compare; every two blocks of a leaf with over ``size`` vectors meet."""
+    large = stored(leaves.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > size), "large")
+    blocks = F.ceil(F.col("n") * 2 / size)
+    rows = leaves.join(large, "key", "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: k != F.col("block"))
+    pairs = F.transform(others, lambda k: F.struct(F.least(k, "block").alias("a"), F.greatest(k, "block").alias("b")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")))
+    return rows.select("id", "half", "key", F.explode(F.when(F.col("n").isNull(), whole).otherwise(pairs)).alias("pair"))
+
+
+def _near(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links that join all vectors of a leaf which are, or may be, near enough through each other."""
+    def join(part: pd.DataFrame) -> pd.DataFrame:
+        x = _matrix(part["half"], np.float16).astype(np.float32)
+        link = x @ x.T >= threshold - _SLACK
+        np.fill_diagonal(link, False)
+        has = np.flatnonzero(link.any(1))
+        ids = part["id"].to_numpy()[has]
+        return pd.DataFrame({"id": ids, "other": ids[_joined(link[np.ix_(has, has)])]})
 
-    n, found = named.mapInArrow(count, "n long, found long").agg(F.sum("n"), F.sum("found")).first()
-    return found / n if n else 1.0
+    leaves = _leaves(vectors, *forest(vectors.count(), threshold))
+    return _met(leaves, 4 * LEAF).groupBy("key", "pair").applyInPandas(join, "id long, other long")
 
 
 def _joined(link: np.ndarray) -> np.ndarray:
@@ -180,27 +143,8 @@ def link_near(table: DataFrame, threshold: float = 0.9) -> DataFrame:
         _units, "vec_id long, unit binary"), "units")
     vectors = stored(rows.where("unit IS NOT NULL").groupBy("unit").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    n, k = vectors.count(), NEIGHBOURS
-    depth = max(1, int(np.ceil(np.log2(max(n, 2) / LEAF))))
-    lists = None
-    for turn in range(64):
-        leaves = _chunked(_leaves(vectors, depth, turn), 2 * LEAF)
-
-        def first(part: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame(_nearest(part["id"].to_numpy(), _matrix(part["unit"]).astype(np.float32), k, threshold),
-                                columns=["id", "s", "b", "low"])
-
-        start = leaves.groupBy("key", "chunk").applyInPandas(first, _NEAREST)
-        if lists is not None:
-            start = start.union(lists.select("id", "near.s", "near.b", "low"))
-        lists = stored(_descend(stored(_merged(start, k), "lists"), vectors, k, threshold), "lists")
-        near = lists.select("id", F.explode("near").alias("x")).where(F.col("x.s") >= threshold - 1e-3).select(
-            "id", F.col("x.b").alias("other"))
-        groups = stored(components(near.union(lists.select("id", "low"))), "groups")
-        if _audited(vectors, groups, threshold) >= RECALL:
-            break
-        k *= 2
-    members = groups.transform(functools.partial(dealt, size=LEAF * 8, inner=True)).withColumnRenamed("doc_id", "id")
+    groups = stored(components(_near(vectors, threshold)), "groups")
+    members = groups.transform(functools.partial(dealt, size=2 * LEAF, inner=True)).withColumnRenamed("doc_id", "id")
     counted = stored(
         members.join(vectors, "id").select("id", "unit", "copies", "block", F.explode("trees").alias("tree"))
         .groupBy("tree").applyInPandas(lambda part: _compared(part, threshold), "id long, n long, other long"), "counts")

@@ -28,5 +28,19 @@ def test_links_and_groups_equal_all_pairs(spark):
         assert found[k]["kept"] == (group[k] == k)
 
 
+def test_pairs_far_from_all_others_are_found(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[:400] = x[400:800] + rng.normal(size=(400, 64)) * 0.055
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    link = x @ x.T >= 0.9
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in link_near(table).collect()}
+    assert link.sum() > len(x) + 400
+    assert [found[k]["n_links"] for k in range(len(x))] == (link.sum(1) - 1).tolist()
+    assert [found[k]["component_id"] for k in range(len(x))] == link.argmax(1).tolist()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert link_near(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
