@@ -72,8 +72,9 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on the same corpus."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
-    counts = pseudo_likelihood.corpus_counts(docs)
-    found = pseudo_likelihood.score(docs, counts, pseudo_likelihood.train(docs, counts))
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    counts = pseudo_likelihood.corpus_counts(docs, tokenizer)
+    found = pseudo_likelihood.score(docs, tokenizer, counts, pseudo_likelihood.train(docs, tokenizer, counts))
     return found.select("doc_id", "n_words", "log_likelihood", "per_word")
 
 

@@ -42,6 +42,7 @@ class ByteLevelEncoder:
         special = {t["content"] for t in described.get("added_tokens", ())}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in described["model"]["vocab"].items()
                  if token not in special}
+        self.size = max(described["model"]["vocab"].values()) + 1
         self._core = tiktoken.Encoding("byte level", pat_str=_PARTS, mergeable_ranks=ranks,
                                        special_tokens={}).encode_ordinary
 
