@@ -21,8 +21,8 @@ from eventide.llm.packing import byte_level_encoder
 from eventide.llm.texts import slices, text_bytes, words
 
 SIDES, HIDDEN = (-2, -1, 1, 2), 16
-# One document in so many is trained on in each round, so the training text grows with the corpus.
-TRAINED_SHARE, ROUNDS = 32, 2
+# Times that the network sees the whole corpus.
+ROUNDS = 2
 _STEP, _RATE = 8192, 0.05
 # Weights averaged in one task.
 _PART = 1 << 16
@@ -131,13 +131,13 @@ def _learn(parts: list[np.ndarray], squares: list[np.ndarray], tree: tuple, side
 
 
 def train(docs: DataFrame, tokenizer: str, counts: np.ndarray) -> np.ndarray:
-    """Network weights: every task learns from its share of the documents, then all are averaged, ``ROUNDS`` times."""
+    """Network weights: every task learns from its share of all documents, then they are averaged, ``ROUNDS`` times."""
     n, tree = len(counts), huffman(counts)
     rng = np.random.default_rng(7)
     weights = np.concatenate([rng.normal(0, 0.1, (n + 1) * HIDDEN), np.ones(len(SIDES) * HIDDEN), np.zeros(HIDDEN),
                               np.zeros(n * HIDDEN), tree[3]]).astype(np.float32)
     context = docs.sparkSession.sparkContext
-    for turn in range(ROUNDS):
+    for _ in range(ROUNDS):
         shared = context.broadcast((weights, tree))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +161,7 @@ def train(docs: DataFrame, tokenizer: str, counts: np.ndarray) -> np.ndarray:
             total = sum(s * np.frombuffer(w, np.float32).astype(float) for s, w in zip(rows["seen"], rows["w"]))
             return pd.DataFrame({"part": rows["part"][:1], "w": [(total / rows["seen"].sum()).astype(np.float32).tobytes()]})
 
-        part = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(TRAINED_SHARE)) == 0).select("text")
-        learned = part.mapInArrow(learn, "part long, seen double, w binary")
+        learned = docs.select("text").mapInArrow(learn, "part long, seen double, w binary")
         found = learned.groupBy("part").applyInPandas(mean, "part long, w binary").toPandas().sort_values("part")
         if len(found):
             weights = np.frombuffer(b"".join(found["w"]), np.float32)
