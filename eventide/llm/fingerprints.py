@@ -3,7 +3,7 @@
 A section ends at an empty line, a paragraph at a line break, a clause after
 its punctuation mark.  A paragraph's digest covers its text, a section's digest
 its paragraphs, the root all sections, so equal roots mean equal texts and
-unequal branches lead to an edit.
+unequal branches lead to an edit.  A fingerprint holds the digests of all nodes.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.storage import stored
 
-# Clause digests kept in a fingerprint for likeness; a text with fewer has all of them.
-SKETCH = 64
+# Hex digits of each digest below the root.
 _DIGITS = 8
 _CLAUSE_END = r"\n|(?<=[.,;:!?|])\s+"
 
@@ -31,27 +30,31 @@ def merkle_tree(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The root followed by the smallest clause digests, as lowercase hex; a null text counts as empty."""
+    """The root followed by the distinct digests of all sections, paragraphs and clauses; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    clauses = F.transform(F.split(text, _CLAUSE_END), lambda c: F.shiftrightunsigned(F.xxhash64(c), 32))
-    smallest = F.transform(F.slice(F.array_sort(F.array_distinct(clauses)), 1, SKETCH),
-                           lambda d: F.lpad(F.lower(F.hex(d)), _DIGITS, "0"))
-    return F.concat(merkle_tree(text)["root"], F.lit(":"), F.array_join(smallest, ""))
+    clauses = F.transform(F.split(text, _CLAUSE_END), lambda c: F.lpad(
+        F.lower(F.hex(F.shiftrightunsigned(F.xxhash64(c), 32))), _DIGITS, "0"))
 
+    def mark(tree: Column) -> Column:
+        branches = F.flatten(F.transform(tree["sections"], lambda s: F.concat(F.array(s["digest"]), s["paragraphs"])))
+        nodes = F.concat(F.transform(branches, lambda d: F.left(d, F.lit(_DIGITS))), clauses)
+        return F.concat(tree["root"], F.lit(":"), F.array_join(F.array_distinct(nodes), ""))
 
-def _clauses(mark: Column) -> Column:
+    # As the only element of an array, the tree is built once for all its uses.
+    return F.transform(F.array(merkle_tree(text)), mark)[0]
+
+
+def _nodes(mark: Column) -> Column:
     return F.regexp_extract_all(F.substring_index(mark, ":", -1), F.lit("[0-9a-f]{%d}" % _DIGITS), F.lit(0))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of clauses that two fingerprinted texts have in common, 0 to 1.
+    """Share of nodes that the trees of two fingerprinted texts have in common, 0 to 1.
 
-    Exact while both have at most ``SKETCH`` distinct clauses, else estimated
-    from the smallest digests of their union.  Equal texts give 1.
+    The roots count as nodes, so only equal texts give 1.
     """
-    both = F.slice(F.array_sort(F.array_union(_clauses(a), _clauses(b))), 1, SKETCH)
-    shared = F.size(F.array_intersect(F.array_intersect(_clauses(a), _clauses(b)), both))
-    return F.when(a == b, F.lit(1.0)).otherwise(2.0 * shared / (shared + F.size(both)))
+    shared = F.size(F.array_intersect(_nodes(a), _nodes(b)))
+    return F.when(a == b, F.lit(1.0)).otherwise(2.0 * shared / (F.size(_nodes(a)) + F.size(_nodes(b)) + 2))
 
 
 def edited_sections(a: Column, b: Column) -> Column:
