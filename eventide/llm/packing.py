@@ -28,7 +28,7 @@ def _byte_letters() -> dict[int, int]:
 
 
 class ByteLevelEncoder:
-    """Token ids of texts under a byte-level ``tokenizer.json``, in which special tokens are plain text.
+    """Token ids of texts under a byte-level ``tokenizer.json``; a special token in a text gets its own id.
 
     Its merges are ranked by id, so the vocabulary serves as the rank table of
     an encoder several times faster than the file's own library.
@@ -39,12 +39,12 @@ class ByteLevelEncoder:
         with open(path, encoding="utf-8") as f:
             described = json.load(f)
         byte_of = {chr(letter): b for b, letter in _byte_letters().items()}
-        special = {t["content"] for t in described.get("added_tokens", ())}
+        special = {t["content"]: t["id"] for t in described.get("added_tokens", ())}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in described["model"]["vocab"].items()
                  if token not in special}
-        self.size = max(described["model"]["vocab"].values()) + 1
-        self._core = tiktoken.Encoding("byte level", pat_str=_PARTS, mergeable_ranks=ranks,
-                                       special_tokens={}).encode_ordinary
+        self.size = max(*ranks.values(), *special.values()) + 1
+        core = tiktoken.Encoding("byte level", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens=special)
+        self._core = functools.partial(core.encode, allowed_special="all")
 
     def encode(self, text: str) -> array:
         return array("I", self._core(text))
