@@ -18,8 +18,9 @@ from eventide.llm import (
     repeated_lines,
     repeated_passages,
     similar_texts,
+    web_archives,
 )
-from eventide.session import ship_package
+from eventide.session import scratch_path, ship_package
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -94,3 +95,13 @@ def passage_dedup(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose runs of three words are at least 90 percent alike."""
     return similar_texts.group_similar(_table(spark, base, "documents"), words=3, percent=90)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as its record in compressed web archives, written below the shared folder and read back."""
+    pages, folder = _table(spark, base, "pages"), scratch_path(spark, "archives")
+    web_archives.write_archives(pages, folder, web_archives.train_dictionary(pages))
+    page = lambda name: F.replace(name, F.lit("urn:page:"), F.lit("")).try_cast("long")
+    return web_archives.read_archives(spark, folder, payloads=False).select(
+        page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        page(F.col("refers_to")).alias("refers_to"), "uri", "fault")
