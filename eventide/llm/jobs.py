@@ -18,6 +18,7 @@ from eventide.llm import (
     repeated_lines,
     repeated_passages,
     similar_texts,
+    source_divergence,
     web_archives,
 )
 from eventide.session import scratch_path, ship_package
@@ -105,3 +106,8 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     return web_archives.read_archives(spark, folder, payloads=False).select(
         page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         page(F.col("refers_to")).alias("refers_to"), "uri", "fault")
+
+
+def source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How far the words of each source are from its language and from the language's other sources."""
+    return source_divergence.audit_sources(_table(spark, base, "documents"), min_docs=30, top=50)
