@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.times import utc_date, utc_hour
-
 from eventide.sources.topics import json_object_valid
 
 EVENT_EXPORT_SCHEMA = "distinct_id string, event string, type string, time bigint, project string, properties string"
@@ -23,16 +22,20 @@ def lib_by_id_length(distinct_id: Column) -> Column:
 def import_history(event_lines: DataFrame, user_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Event rows in the fact-table shape and user rows in the user-table shape.
 
+    Lines that are not one JSON object are left out, and so are events whose
+    ``properties`` are given but are no JSON object.
+
     For users, ``second_id`` becomes the id and ``first_id`` its alias
     (``original_id``); the login user id comes from the profile.
     """
     ev = (event_lines.where(json_object_valid(F.col("value")))
-          .select(F.from_json("value", EVENT_EXPORT_SCHEMA).alias("e")).select("e.*"))
+          .select(F.from_json("value", EVENT_EXPORT_SCHEMA).alias("e")).select("e.*")
+          .where(F.col("properties").isNull() | json_object_valid(F.col("properties"))))
     created = F.floor(F.col("time") / 1000).cast("bigint")
     lib = lib_by_id_length(F.col("distinct_id"))
     all_json = F.to_json(F.struct(F.col("distinct_id"), F.col("type"), F.col("event"),
                                   F.struct(lib.alias("$lib")).alias("lib"),
-                                  F.parse_json(F.coalesce(F.col("properties"), F.lit("{}"))).alias("properties")))
+                                  F.try_parse_json(F.coalesce(F.col("properties"), F.lit("{}"))).alias("properties")))
     events = ev.select(
         F.lit(0).cast("bigint").alias("track_id"), "distinct_id", lib.alias("lib"), "event",
         F.coalesce("type", F.lit("track")).alias("type"), all_json.alias("all_json"),

@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from eventide.functions.times import utc_date, utc_hour
 from eventide.session import ship_package
+from eventide.sources.topics import json_array_valid, json_object_valid
 
 AGENT_LIMIT = 2047
 EVENT_SCHEMA = ("distinct_id string, type string, event string, _track_id string, "
@@ -67,9 +68,9 @@ def decode_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     r = requests.select("*", is_list.alias("_list"), field.alias("_field"))
     eligible = r.where(F.col("project").isNotNull() & F.col("_field").isNotNull())
     decoded = eligible.withColumn("_text", payload_text(F.col("_field")))
-    arr = F.from_json(F.col("_text"), "array<string>")
-    items = F.when(F.col("_list"), arr).otherwise(
-        F.when(F.json_object_keys("_text").isNotNull(), F.array(F.col("_text"))))
+    text = F.col("_text")
+    items = (F.when(F.col("_list") & json_array_valid(text), F.from_json(text, "array<string>"))
+             .when(~F.col("_list") & json_object_valid(text), F.array(text)))
     staged = decoded.withColumn("_items", items)
     bad_request = (staged.where(F.col("_items").isNull())
                    .select("request_id", F.lit(None).cast("int").alias("event_index"),
@@ -78,8 +79,7 @@ def decode_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     ev = staged.where(F.col("_items").isNotNull()).select(
         "request_id", "project", "received_at", "remark_arg", "user_agent", "remote_addr", "forwarded_for",
         F.posexplode("_items").alias("event_index", "all_json"))
-    top_id = F.try_variant_get(F.try_parse_json("all_json"), "$.distinct_id", "variant")
-    text_id = F.schema_of_variant(top_id) == "STRING"
+    text_id = F.schema_of_variant(F.from_json("all_json", "distinct_id variant")["distinct_id"]) == "STRING"
     ev = ev.withColumn("_ok", F.coalesce(text_id, F.lit(False)))
     bad_event = ev.where(~F.col("_ok")).select("request_id", F.col("event_index").cast("int"),
                                                F.lit("event without a text distinct_id").alias("reason"))

@@ -62,10 +62,24 @@ def sensor_readings(records: DataFrame) -> DataFrame:
             .withColumn("event_time", F.timestamp_seconds("epoch_s")))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false", "allowNonNumericNumbers": "false"}
+
+
+def _sole_json(value: Column, shape: str) -> Column:
+    # Inside brackets and inside braces the text must be one value: what follows it fits only one of the two.
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{shape}>", STRICT_JSON)
+    named = F.json_object_keys(F.concat(F.lit('{"x":'), value, F.lit("}")))
+    return F.get(listed, 0).isNotNull() & named.isNotNull()
+
+
 def json_object_valid(value: Column) -> Column:
-    """True when the text parses as a JSON object (not an array or scalar), with nothing after it."""
-    strict = F.try_parse_json(value).isNotNull() & F.rtrim(value).endswith("}")
-    return F.coalesce(F.json_object_keys(value).isNotNull() & strict, F.lit(False))
+    """True when the text is one JSON object and nothing else; white space around it and repeated keys are fine."""
+    return _sole_json(value, "struct<_: string>")
+
+
+def json_array_valid(value: Column) -> Column:
+    """True when the text is one JSON array and nothing else but white space."""
+    return _sole_json(value, "array<string>")
 
 
 def app_starts(records: DataFrame, with_rejects: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from eventide.operators.graph import shortest_paths
 from eventide.operators.text import split_words, two_decimals
 from eventide.operators.weblog import STATIC_SUFFIX
 from eventide.sources.beacons import decode_requests
-from eventide.sources.topics import json_object_valid
+from eventide.sources.topics import json_array_valid, json_object_valid
 
 
 def _column(spark, values, make):
@@ -27,6 +27,13 @@ def test_json_objects_are_strict(spark):
     assert _column(spark, given, json_object_valid) == [True, False, False, False, False, False, False, True]
 
 
+def test_json_objects_stand_alone(spark):
+    fine = ['{"a":1}\n', '\t{"a":1}\t', '{"a":1,"a":2}', "{}", '{"x":{"x":[1]}}']
+    other = ['{"a":1} {"b":2}', '{"a":1}}', '{"a":1}]', '{"a":1}] {}', '{"a":1}] ,"y":[{}', '{"a":1},{"b":2}', "null", '{"a":01}']
+    assert _column(spark, fine + other, json_object_valid) == [True] * len(fine) + [False] * len(other)
+    assert _column(spark, ['[{"a":1}]\n', "[]", "[1] [2]", "[1]]", '{"a":1}', "[1]}"], json_array_valid) == [True] * 2 + [False] * 4
+
+
 def test_values_that_are_not_utf8_do_not_decode(spark):
     assert _column(spark, ["%FF", "a%20b+c", "%EF%BF%BD", "%zz"], decode_component) == [None, "a b c", "�", None]
 
@@ -39,15 +46,16 @@ def test_only_the_end_of_the_text_counts_as_end(spark):
 
 def test_events_need_a_text_id_of_their_own(spark):
     import base64
-    bodies = ['{"distinct_id":"u1","type":"track"}', '{"distinct_id":5,"x":{"distinct_id":"u2"}}', '{"distinct_id":null}']
+    bodies = ['{"distinct_id":"u1","type":"track"}', '{"distinct_id":5,"x":{"distinct_id":"u2"}}', '{"distinct_id":null}',
+              '{"distinct_id":"u3","a":1,"a":2}', '{"distinct_id":"u4"} {"distinct_id":"u5"}']
     rows = [(k, "p", base64.b64encode(b.encode()).decode(), None, dt.datetime(2024, 3, 1), None, None, None, None)
             for k, b in enumerate(bodies)]
     requests = spark.createDataFrame(rows, "request_id long, project string, data string, data_list string, "
                                      "received_at timestamp, remark_arg string, user_agent string, remote_addr string, "
                                      "forwarded_for string")
     events, rejects = decode_requests(requests)
-    assert [r["distinct_id"] for r in events.collect()] == ["u1"]
-    assert {r["request_id"] for r in rejects.collect()} == {1, 2}
+    assert [r["distinct_id"] for r in events.collect()] == ["u1", "u3"]
+    assert {r["request_id"] for r in rejects.collect()} == {1, 2, 4}
 
 
 def test_paths_reach_the_end_of_a_chain(spark):
