@@ -224,7 +224,7 @@ def test_attribute_click_ids_matches_model(spark, data_root, base_name):
             ne = [c for c in cands if c not in (None, "")]
             if ne:
                 orig = _text(r["j"].get("original_id"))
-                pairs.add((ne[0], orig if orig else r["distinct_id"]))
+                pairs.add((r["project"], ne[0], orig if orig else r["distinct_id"]))
     views = []
     for r in rows:
         if r["event"] == "$pageview":
@@ -243,8 +243,8 @@ def test_attribute_click_ids_matches_model(spark, data_root, base_name):
                  for r in rows if r["event"] == "purchase"}
     want = {}
     for p, d, tid, t in purchases:
-        users = {u for u, a in pairs if a == d}
-        aliases = {a for u, a in pairs if u in users} | {d}
+        users = {u for project, u, a in pairs if (project, a) == (p, d)}
+        aliases = {a for project, u, a in pairs if project == p and u in users} | {d}
         best = None
         for vp, vd, vt, bd in views:
             if vp == p and vd in aliases and vt <= t and (best is None or (vt, bd) > best):
