@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.keyed import carry_before, in_bucket, with_bucket
+from eventide.operators.templates import filled
+from eventide.sources.topics import json_object_valid
 
 LOCKED = 45
 CONTACT_KEY = ["project", "key", "type_id"]
@@ -115,44 +117,72 @@ def decode_codes(messages: DataFrame, codes: DataFrame) -> DataFrame:
     return out.select("message_id", "level_name", "status_name", "type_name")
 
 
-def _fill(text: Column, values: Column) -> Column:
-    """Replace every ``___key___`` of ``text`` by its value in the map ``values`` (null values by '')."""
-    return F.aggregate(F.map_entries(values), text,
-                       lambda acc, e: F.replace(acc, F.concat(F.lit("___"), e["key"], F.lit("___")),
-                                                F.coalesce(e["value"], F.lit(""))))
-
-
-def _literal_map(values: dict[str, str]) -> Column:
-    if not values:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v))])
+def member_data(data_json: Column) -> Column:
+    """The member's values as text by name; null when the text is no JSON object."""
+    return F.when(json_object_valid(data_json), F.from_json(data_json, "map<string,string>"))
 
 
 def render_messages(members: DataFrame, template: str, owner: str, args: dict[str, str], send_date: str,
-                    addon: dict[str, str], tracking_base: str, max_passes: int = 3) -> DataFrame:
+                    addon: dict[str, str], tracking_base: str) -> DataFrame:
     """Fill ``___name___`` placeholders of ``template`` for each enabled member.
 
-    Sources are applied in order: the owner (``___owner___``), the template
-    arguments, the member's data, the send date (``___send_date___``) and the
-    add-on data.  Values may hold further placeholders, so the sequence repeats
-    up to ``max_passes`` times.  Each message gets a tracking URL whose
-    ``data`` parameter is base64 JSON of an event, in the form the beacon
-    decoder reads.
+    A name takes the first value among the owner (``owner``), the template
+    arguments, the member's data, the send date (``send_date``) and the add-on
+    data.  Values may hold further placeholders, to any depth.  A message with
+    a name that has no value, or needs itself, is null, and ``unfilled`` tells
+    the name.  Each message gets a tracking URL whose ``data`` parameter is
+    base64 JSON of an event, in the form the beacon decoder reads.
     """
-    data = F.coalesce(F.from_json(F.col("data_json"), "map<string,string>"),
-                      F.create_map().cast("map<string,string>"))
-    sources = [_literal_map({"owner": owner}), _literal_map(args), data, _literal_map({"send_date": send_date}),
-               _literal_map(addon)]
-    text = F.lit(template)
-    for _ in range(max_passes):
-        for values in sources:
-            text = _fill(text, values)
+    text = filled(template, member_data(F.col("data_json")), {**args, "owner": owner}, {**addon, "send_date": send_date})
     payload = F.to_json(F.struct(F.col("data_key").alias("distinct_id"), F.lit("track").alias("type"),
                                  F.lit("message_open").alias("event"),
                                  F.struct(F.col("group_id").alias("group_id"),
                                           F.col("group_list_id").alias("group_list_id")).alias("properties")))
     url = F.concat(F.lit(tracking_base), F.lit("?project="), F.col("project"), F.lit("&data="),
                    F.url_encode(F.base64(F.encode(payload, "UTF-8"))))
-    return (members.where(F.col("enable") != 10)
+    return (members.where(F.col("enable") != 10).withColumn("_filled", text)
             .select("project", "group_id", "group_list_id", "data_index", "data_key",
-                    text.alias("message"), url.alias("tracking_url")))
+                    F.col("_filled.text").alias("message"), url.alias("tracking_url"), F.col("_filled.unfilled")))
+
+
+def current_members(members: DataFrame) -> DataFrame:
+    """Enabled members of each audience's latest version, one row per ``data_key``: the first by index."""
+    latest = members.groupBy("group_id").agg(F.max("group_list_id").alias("group_list_id"))
+    kept = members.join(latest, ["group_id", "group_list_id"], "left_semi").where(F.col("enable") != 10)
+    row = F.struct("data_index", "member_id", "project", "data_json")
+    return kept.groupBy("group_id", "data_key").agg(F.min(row).alias("m")).select("group_id", "data_key", "m.*")
+
+
+def opt_out_status(commands: DataFrame) -> DataFrame:
+    """``project, key, status``: the last status that is not 0; a lock stays whatever follows."""
+    status = F.col("status")
+    last = F.max_by(status, F.when(status != 0, F.struct("created_at", "command_id")))
+    return commands.groupBy("project", "key").agg(F.when(F.bool_or(status == LOCKED), LOCKED).otherwise(last).alias("status"))
+
+
+def launch_campaign(members: DataFrame, commands: DataFrame, template: str, args: dict[str, str], type_id: int = 1) -> DataFrame:
+    """A decision and message for every current member of every audience.
+
+    ``blocked``: the member opted out of promotions for this type of contact.
+    ``incomplete``: the member's data is no JSON object, or some placeholder
+    has no value or needs itself.  Only ``send`` has a message.
+    """
+    status = opt_out_status(commands.where(F.col("type_id") == type_id)).withColumnRenamed("key", "data_key")
+    data = member_data(F.col("data_json"))
+    found = (current_members(members).join(status, ["project", "data_key"], "left")
+             .withColumn("_data", data).withColumn("_text", filled(template, F.col("_data"), args)["text"]))
+    decision = (F.when(F.col("status").isin(DEFAULT_BLOCKING), "blocked")
+                .when(F.col("_data").isNull() | F.col("_text").isNull(), "incomplete").otherwise("send"))
+    return found.select("project", "group_id", "data_key", "member_id", "status", decision.alias("decision"),
+                        F.when(decision == "send", F.col("_text")).alias("message"))
+
+
+def store_campaign(decided: DataFrame, folder: str) -> DataFrame:
+    """Store decisions once, and from them the messages to send (``outbox``) and the blocked members (``audit``)."""
+    decided.write.parquet(f"{folder}/members")
+    stored = decided.sparkSession.read.schema(decided.schema).parquet(f"{folder}/members")
+    (stored.where("decision = 'send'").select("project", "group_id", "data_key", "member_id", "message")
+     .write.parquet(f"{folder}/outbox"))
+    (stored.where("decision = 'blocked'").select("project", "group_id", "data_key", "member_id", "status")
+     .write.parquet(f"{folder}/audit"))
+    return stored

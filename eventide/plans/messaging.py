@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import links, messaging, text
+from eventide.session import scratch_path
 from eventide.sources.changelog import debezium_changes
 from eventide.sources.tables import read_table
 from eventide.sources.tracked import with_event_json
@@ -23,6 +24,7 @@ RENDER = dict(
     addon={"signature": "(reply STOP to opt out)", "coupon": "no coupon"},
     tracking_base="https://t.tracker.example.test/sa.gif",
 )
+RECALL = dict(template="Hello ___nickname___, ___offer___", args={"offer": "___coupon___ in ___city___"})
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -84,6 +86,13 @@ def render_messages(spark, base):
     return messaging.render_messages(_t(spark, base, "cohort_members"), **RENDER)
 
 
+def launch_campaign(spark, base):
+    """Every current audience member with the recall message, or why none is sent; stored as outbox and audit tables."""
+    decided = messaging.launch_campaign(_t(spark, base, "cohort_members"), _t(spark, base, "blacklist_commands"), **RECALL)
+    stored = messaging.store_campaign(decided, scratch_path(spark, "campaign"))
+    return stored.select("group_id", "data_key", "member_id", "decision", "message")
+
+
 def word_count(spark, base):
     return text.word_count(_t(spark, base, "outbound_messages"), "content")
 
@@ -238,3 +247,25 @@ SELECT link_id, CASE WHEN q = '' THEN long_url WHEN contains(long_url, '?') THEN
                      ELSE long_url || '?' || q END AS tagged_url
 FROM p
 """
+
+LAUNCH_CAMPAIGN_SQL = """
+WITH latest AS (SELECT group_id, max(group_list_id) AS group_list_id FROM cohort_members GROUP BY ALL),
+m AS (
+  SELECT c.* FROM cohort_members c JOIN latest USING (group_id, group_list_id) WHERE enable <> 10
+  QUALIFY row_number() OVER (PARTITION BY group_id, data_key ORDER BY data_index, member_id) = 1
+),
+s AS (
+  SELECT project, key, CASE WHEN bool_or(status = 45) THEN 45
+                            ELSE arg_max(status, (created_at, command_id)) FILTER (status <> 0) END AS status
+  FROM blacklist_commands WHERE type_id = 1 GROUP BY ALL
+),
+j AS (
+  SELECT m.*, s.status, CASE WHEN json_valid(data_json) THEN data_json END AS d
+  FROM m LEFT JOIN s ON m.project = s.project AND m.data_key = s.key
+),
+t AS (SELECT *, 'Hello ' || (d ->> 'nickname') || ', ' || (d ->> 'coupon') || ' in ' || (d ->> 'city') AS text FROM j)
+SELECT group_id, data_key, member_id,
+       CASE WHEN status IN (40, 41, 45) THEN 'blocked' WHEN text IS NULL THEN 'incomplete' ELSE 'send' END AS decision,
+       CASE WHEN decision = 'send' THEN text END AS message
+FROM t
+"""

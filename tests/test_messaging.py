@@ -1,8 +1,10 @@
 import collections
-import re
+import json
 
 import pytest
 
+from eventide.operators import messaging
+from eventide.operators.templates import fill
 from eventide.plans import messaging as plans
 from tests.compare import assert_same, duck
 
@@ -19,6 +21,7 @@ CASES = [
     (plans.decode_codes, plans.DECODE_CODES_SQL),
     (plans.slice_text, plans.SLICE_TEXT_SQL),
     (plans.tag_urls, plans.TAG_URLS_SQL),
+    (plans.launch_campaign, plans.LAUNCH_CAMPAIGN_SQL),
 ]
 
 
@@ -71,5 +74,42 @@ def test_normalize_amounts_examples(spark):
 
 def test_render_messages_fills_placeholders(spark, sf):
     rows = plans.render_messages(spark, sf).collect()
-    assert rows and all(not re.search(r"___(owner|send_date|greeting|signature)___", r.message) for r in rows)
-    assert all("Hi " in r.message and "growth-team" in r.message for r in rows)
+    assert rows and all((r.message is None) == (r.unfilled is not None) for r in rows)
+    sent = [r.message for r in rows if r.message]
+    assert len(sent) > len(rows) / 2 and not any("___" in m for m in sent)
+    assert all("Hi " in m and "growth-team" in m for m in sent)
+
+
+def test_values_are_filled_to_any_depth():
+    chain = {f"v{k}": f"<___v{k + 1}___>" for k in range(3000)} | {"v3000": "end"}
+    assert fill("___v0___ ___v2999___", [chain]) == ("<" * 3000 + "end" + ">" * 3000 + " <end>", None)
+    assert fill("a ___x___", [{"x": "___y___"}, {"y": "___z___", "z": "___x___"}]) == (None, "x")
+    assert fill("___x___ ___y___", [{"x": None}, {"x": "1"}]) == (None, "y")
+    assert fill("______ ___ x ___ ___a b___ ____a b___", [{"a b": "\\1"}]) == ("______ ___ x ___ \\1 _\\1", None)
+
+
+def test_campaign_decisions(spark):
+    """Made-up members: five levels of placeholders, a circle, missing and broken data, and opt-outs."""
+    deep = {"nickname": "___a___", "a": "___b___", "b": "___c___", "c": "___d___", "d": "Ann", "n": 1.50}
+    data = [json.dumps(deep), '{"nickname":"___x___","x":"___nickname___"}', "{}", '{"nickname":null}', "[1]", '{"nickname":"N"} x',
+            '{"nickname":"L"}', '{"nickname":"K","offer":"own"}', '{"nickname":"old"}', '{"nickname":"off"}', '{"nickname":"again"}']
+    rows = [(k, "p", 1, 2, k, f"k{k}", d, 11) for k, d in enumerate(data)]
+    rows = [*rows[:8], (8, "p", 1, 1, 8, "k8", data[8], 11), (9, "p", 1, 2, 9, "k9", data[9], 10), (10, "p", 1, 2, 10, "k7", data[10], 11)]
+    members = spark.createDataFrame(rows, "member_id long, project string, group_id long, group_list_id long, "
+                                    "data_index int, data_key string, data_json string, enable int")
+    commands = spark.createDataFrame(
+        [(1, "p", "k6", 1, 45, 1), (2, "p", "k6", 1, 44, 2), (3, "p", "k7", 1, 40, 1), (4, "p", "k7", 1, 44, 2), (5, "p", "k7", 1, 0, 3),
+         (6, "p", "k0", 2, 40, 1), (7, "q", "k0", 1, 40, 1)],
+        "command_id long, project string, key string, type_id int, status int, created_at long")
+    found = messaging.launch_campaign(members, commands, "Hi ___nickname___, ___offer___", {"offer": "now"})
+    assert {r.member_id: (r.decision, r.message) for r in found.collect()} == {
+        0: ("send", "Hi Ann, now"), 6: ("blocked", None), 7: ("send", "Hi K, now"), **{k: ("incomplete", None) for k in range(1, 6)}}
+
+
+def test_campaign_tables(spark, tmp_path):
+    decided = spark.createDataFrame([("p", 1, "a", 1, None, "send", "hi"), ("p", 1, "b", 2, 40, "blocked", None),
+                                     ("p", 1, "c", 3, None, "incomplete", None)],
+                                    "project string, group_id long, data_key string, member_id long, status int, decision string, message string")
+    assert messaging.store_campaign(decided, str(tmp_path / "c")).count() == 3
+    assert [r.message for r in spark.read.parquet(str(tmp_path / "c/outbox")).collect()] == ["hi"]
+    assert [(r.data_key, r.status) for r in spark.read.parquet(str(tmp_path / "c/audit")).collect()] == [("b", 40)]
