@@ -1,13 +1,9 @@
-"""Streaming change capture: mirrored tables and an aggregate maintained under updates and deletes.
+"""Streaming change capture: mirrored tables and joins kept current under updates and deletes.
 
-Every micro-batch is applied through ``foreachBatch`` with its batch id:
-
-* the mirror keeps, per (table, key), the last change by ``seq`` including
-  deletes (tombstones), so a late or replayed older change never resurrects a
-  deleted row;
-* the maintained aggregate recomputes only the customers a batch touches (the
-  customer a changed row belonged to before the batch and after it) from the
-  mirror and replaces their rows.
+Every micro-batch is applied through ``foreachBatch`` with its batch id.  The
+mirror keeps, per (table, key), the last change by ``seq`` including deletes
+(tombstones), so a late or replayed older change never resurrects a deleted
+row.
 
 Versions are numbered by batch id and written whole; a batch whose version is
 already committed is skipped, so a replay after a restart changes nothing.
@@ -19,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import cdc
-from eventide.sources.changelog import all_changes, canal_changes
+from eventide.sources.changelog import all_changes
 from eventide.streaming.upserts import KeyedTable, committed_versions
 
 MIRROR_KEYS = ["table_name", "key"]
@@ -67,74 +63,6 @@ def mirror_stream(messages: DataFrame, root: str, checkpoint: str, available_now
     return writer.start()
 
 
-ACTIVITY_TABLES = {"interactive_events": ["weixin_event_id", "cust_id", "event_key", "record_date"],
-                   "activity_records": ["record_id", "cust_id", "status", "attribute"]}
-
-
-def _rows(mirror: DataFrame, table: str) -> DataFrame:
-    cols = ACTIVITY_TABLES[table]
-    return live(mirror).where(F.col("table_name") == table).select(*[F.col("row")[c].alias(c) for c in cols])
-
-
-class MaintainedActivity:
-    """Customer activity metrics kept equal to ``cdc.customer_activity`` of the changes seen so far."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.mirror = Mirror(self.root + "/mirror")
-        self.result_root = self.root + "/result"
-
-    def _result_path(self, version: int) -> str:
-        return f"{self.result_root}/v_{version:012d}"
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        v = committed_versions(spark, self.result_root)
-        return spark.read.parquet(self._result_path(v[-1]))
-
-    def apply(self, messages: DataFrame, batch_id: int) -> bool:
-        spark = messages.sparkSession
-        version = batch_id + 1
-        done = committed_versions(spark, self.result_root)
-        if done and version <= done[-1]:
-            return False
-        changes = canal_changes(messages).where(F.col("table_name").isin(*ACTIVITY_TABLES))
-        keys = cdc.keyed(changes).select("table_name", "key").distinct()
-        # Customers touched: the new and old image of every change, and the
-        # customer a changed key had in the mirror before this batch.
-        touched = changes.select(F.explode(F.array(F.col("after")["cust_id"], F.col("before")["cust_id"]))
-                                 .alias("cust_id"))
-        before = self.mirror.table.read_touched(spark, keys, below=version)
-        if before is not None:
-            touched = touched.unionByName(before.where(F.col("op") != "delete")
-                                          .select(F.col("row")["cust_id"].alias("cust_id")))
-        touched = touched.distinct()
-        self.mirror.apply(changes, batch_id)
-        mirror = self.mirror.table.read(spark, below=version + 1)
-        interactions = _rows(mirror, "interactive_events")
-        tasks = _rows(mirror, "activity_records")
-        nullsafe = touched.withColumnRenamed("cust_id", "_c")
-        inter_t = interactions.join(nullsafe, interactions["cust_id"].eqNullSafe(nullsafe["_c"]), "left_semi")
-        tasks_t = tasks.join(nullsafe, tasks["cust_id"].eqNullSafe(nullsafe["_c"]), "left_semi")
-        fresh = cdc.activity_metrics(inter_t, tasks_t)
-        result_versions = [v for v in done if v < version]
-        if result_versions:
-            old_result = spark.read.parquet(self._result_path(result_versions[-1]))
-            kept = old_result.join(nullsafe, old_result["cust_id"].eqNullSafe(nullsafe["_c"]), "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(self._result_path(version))
-        return True
-
-
-def maintain_stream(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Maintain customer activity from a stream of change messages."""
-    state = MaintainedActivity(root)
-    writer = (messages.writeStream.foreachBatch(lambda df, b: state.apply(df, b))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 class _Versioned:
     """Result folders numbered by batch id, with the newest committed one readable."""
 
