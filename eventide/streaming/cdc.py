@@ -193,7 +193,7 @@ class HeldTemporalJoin:
                    .unionByName(orders.join(changed_products, "product_id", "left_semi").select("order_id"))
                    .unionByName(newly_ready.select("order_id"))
                    .distinct())
-        versions = cdc.version_history(product_changes)
+        versions = cdc.separate_versions(product_changes)
         joined = cdc.as_of_join(ready.join(touched, "order_id", "left_semi")
                                 .select("order_id", "order_time", "product_id", "quantity"),
                                 "order_time", versions, "product_id", ["product_name", "price", "currency"])
