@@ -58,12 +58,17 @@ def group_stats(hits: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def rank_within(links: DataFrame, hits: DataFrame) -> DataFrame:
-    """Links ranked within their project by visit count, with gaps after ties."""
+    """Links ranked within their project by visit count, with gaps after ties.
+
+    Only the distinct counts of a project are put in order, not its links.
+    """
     counts = hits.where(F.col("kind") == "visit").groupBy("short_url").agg(F.count(F.lit(1)).alias("visits"))
     j = (links.select("link_id", "project", "short_url").join(counts, "short_url", "left")
          .withColumn("visits", F.coalesce("visits", F.lit(0))))
-    w = Window.partitionBy("project").orderBy(F.col("visits").desc())
-    return j.select("link_id", "project", "short_url", "visits", F.rank().over(w).cast("int").alias("rank"))
+    more = Window.partitionBy("project").orderBy(F.col("visits").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = (j.groupBy("project", "visits").agg(F.count(F.lit(1)).alias("n"))
+              .select("project", "visits", (F.coalesce(F.sum("n").over(more), F.lit(0)) + 1).cast("int").alias("rank")))
+    return j.join(levels, ["project", "visits"]).select("link_id", "project", "short_url", "visits", "rank")
 
 
 def integer_avg(hits: DataFrame) -> DataFrame:
