@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.texts import PrefixHash, mixed, text_bytes
+from eventide.llm.texts import PrefixHash, mixed, slices, text_bytes
 
 WIDTH, ANCHOR = 50, 24
 REACH = WIDTH - ANCHOR
 # Bytes of text handled in one slice, and bytes whose anchors are compared in one task.
 SLICE, BUCKET = 4 << 20, 4 << 20
+# Bytes of whole texts whose anchors are looked for at once, which takes some 64 times as much memory.
+BLOCK = 1 << 19
 _RECORD = np.dtype([("gram", "<u4"), ("around", "<u4"), ("more", "<u2")])
 _CONTEXT = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
@@ -42,6 +44,15 @@ def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
 
     The surroundings hold every passage of the anchor; none crosses the end of a text.
     """
+    found = [_block_anchors(data[:0], starts[:1] * 0)]
+    for first, last in slices(starts, BLOCK):
+        at = starts[first]
+        gram, begin, end, around, row = _block_anchors(data[at:starts[last]], starts[first:last + 1] - at)
+        found.append((gram, begin + at, end + at, around, row + first))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _block_anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < WIDTH:
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none, none, none.astype(np.uint64), none
