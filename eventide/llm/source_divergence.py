@@ -12,7 +12,7 @@ from eventide.llm.storage import stored
 
 # What separates terms: every ASCII character but letters.
 NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-# Stands between language and term, neither of which can be cut elsewhere: terms hold no such character.
+# Stands between a language in hexadecimal digits and a term.
 MARK = "\x01"
 
 
@@ -34,17 +34,18 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     Terms carry their language, so one vocabulary holds that of every language
     and a term's documents are those of its language.
     """
-    terms = F.transform(F.filter(F.split(_lower(F.col("text")), NO_TERM), lambda t: t != ""),
-                        lambda t: F.concat("lang", F.lit(MARK), t))
-    listed = docs.select("lang", "source", terms.alias("terms"))
+    lead = F.concat(F.hex("lang"), F.lit(MARK))
+    led = F.concat(lead, F.regexp_replace(_lower(F.col("text")), F.lit(NO_TERM), F.concat(F.lit(" "), lead)))
+    listed = docs.select("source", F.array_remove(F.split(led, " "), lead).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_docs), vocabSize=2**31 - 1).fit(listed)
     spark = docs.sparkSession
-    words = [(k, *word.rsplit(MARK, 1)) for k, word in enumerate(model.vocabulary)]
+    words = [(k, bytes.fromhex(lang).decode(), term) for k, (lang, term) in enumerate(w.split(MARK) for w in model.vocabulary)]
     vocabulary = spark.createDataFrame(words, "id int, lang string, term string")
     vector = F.unwrap_udt("counts")
     entry = F.explode(F.arrays_zip(vector["indices"].alias("id"), vector["values"].alias("n")))
-    counted = model.transform(listed).select("lang", "source", entry.alias("entry"))
-    return vocabulary, counted.groupBy("lang", "source", "entry.id").agg(F.sum(F.col("entry.n").cast("long")).alias("count"))
+    counted = (model.transform(listed).select("source", entry.alias("entry")).groupBy("source", "entry.id")
+               .agg(F.sum(F.col("entry.n").cast("long")).alias("count")))
+    return vocabulary, counted.join(vocabulary.select("id", "lang"), "id").select("lang", "source", "id", "count")
 
 
 def _pair_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
