@@ -42,8 +42,10 @@ def train_dictionary(pages: DataFrame, size: int = 1 << 16, n_pages: int = 400,
 
     Too few or too short pages give none (empty bytes).
     """
-    chosen = pages.where(F.length("html").between(1, longest)).orderBy(F.xxhash64("page_id"), "html").limit(n_pages)
-    samples = [row.html.encode() for row in chosen.select("html").collect()]
+    short = pages.where(F.length("html").between(1, longest))
+    chosen = short.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(n_pages)
+    found = short.join(F.broadcast(chosen), "page_id").groupBy("page_id").agg(F.min("html").alias("html"))
+    samples = [row.html.encode() for row in found.orderBy("page_id").collect()]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
