@@ -44,3 +44,34 @@ def test_conversion_callbacks_one_per_device_span(spark):
     got = sorted((r.device_id, r.start_at, r.callback_url) for r in out)
     assert got == [("dev", 0, "http://cb?t=activate&v=0"), ("dev", 4 * 86_400, "http://cb?t=activate&v=0"),
                    ("other", 50, "http://x?a=activate")]
+
+
+def test_earlier_callbacks_hold_back_starts(spark):
+    from eventide.operators import attribution
+    day = 86_400
+    # Made-up starts of one device on days 1, 3, 5 and 9, two of them in the same second; a callback was sent on day 0.
+    starts = [("p", "d1", 1, day), ("p", "d1", 2, 3 * day), ("p", "d1", 4, 5 * day), ("p", "d1", 3, 5 * day), ("p", "d1", 5, 9 * day)]
+    attributed = spark.createDataFrame([(*s, 10) for s in starts],
+                                       "project string, distinct_id string, track_id long, start_at long, click_request_id long")
+    first_day = spark.createDataFrame([(*s, "buy", 100.5) for s in starts],
+                                      "project string, distinct_id string, track_id long, start_at long, "
+                                      "conversion_type string, conversion_value double")
+    clicks = spark.createDataFrame([(10, "dev", "http://cb?t={{ATYPE}}&v={{AVALUE}}")],
+                                   "click_request_id long, device_id string, callback string")
+    earlier = spark.createDataFrame([("p", "dev", 0), ("q", "dev", 5 * day)], "project string, device_id string, sent_at long")
+    out = attribution.conversion_callbacks(attributed, first_day, clicks, earlier=earlier)
+    assert sorted((r.start_at, r.track_id, r.callback_url) for r in out.collect()) == [
+        (5 * day, 3, "http://cb?t=buy&v=100.5"), (9 * day, 5, "http://cb?t=buy&v=100.5")]
+    again = earlier.unionByName(out.select("project", "device_id", out.start_at.alias("sent_at")))
+    assert attribution.conversion_callbacks(attributed, first_day, clicks, earlier=again).count() == 0
+
+
+def test_first_matching_rule_gives_type_and_value(spark):
+    from eventide.operators import attribution
+    # Made-up events: a purchase with and without an amount, a sign-up and a page view.
+    rows = [(1, "purchase", '{"properties":{"amount":12.5}}'), (2, "purchase", '{"properties":{}}'),
+            (3, "$SignUp", "{}"), (4, "$pageview", "{}")]
+    events = spark.createDataFrame([("p", "d", t, 0, e, j) for t, e, j in rows],
+                                   "project string, distinct_id string, track_id long, created_at long, event string, all_json string")
+    found = {r.track_id: (r.conversion_type, r.conversion_value) for r in attribution.match_rules(events).collect()}
+    assert found == {1: ("purchase", 12.5), 2: ("0", 0.0), 3: ("register", 1.0), 4: ("0", 0.0)}
