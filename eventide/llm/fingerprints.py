@@ -64,30 +64,42 @@ def edited_sections(a: Column, b: Column) -> Column:
         F.get(b["sections"], i)["digest"]))
 
 
-# Ids per bucket of neighbouring documents; a bucket is sorted in one task.
+# Ids per bucket of neighbouring documents, as long as there are at most MOST_BUCKETS; a bucket is sorted in one task.
 BUCKET_ROWS = 1000
+MOST_BUCKETS = 10_000
+
+
+def _bucket(ids: DataFrame) -> Column:
+    """The bucket of a ``doc_id`` among ``ids``: neighbours share one, and all hold about as many rows whatever gaps there are."""
+    n = min(ids.count() // BUCKET_ROWS + 1, MOST_BUCKETS)
+    if n == 1:
+        return F.lit(0)
+    shares = [k / n for k in range(1, n)]
+    found = sorted(set(ids.agg(F.percentile_approx("doc_id", shares, 10 * n)).first()[0]))
+    cuts = F.split(F.lit(",".join(map(str, found))), ",").cast("array<bigint>")
+    # Binary search for the number of cuts up to the id.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(found).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(cuts, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, its ``mark``, and text and mark of the next document by ``doc_id``.
 
-    After the last document comes the first.  Ids are cut into buckets of even
-    width; each is sorted on its own, and gets the first document of the bucket
-    that follows as a guest.
+    After the last document comes the first.  Ids are cut into buckets of about
+    as many rows; each is sorted on its own, and gets the first document of the
+    bucket that follows as a guest.  Rows without an id are left out; of rows
+    that share an id, any may come first.
     """
     ids = docs.select("doc_id").where("doc_id IS NOT NULL")
-    low, high, n = ids.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if not n:
-        low, high, n = 0, 0, 1
-    width = max(1, (high - low + 1) * BUCKET_ROWS // n)
-    bucket = F.expr(f"(doc_id - {low}L) div {width}L")
-    firsts = ids.groupBy(bucket.alias("bucket")).agg(F.min("doc_id").alias("doc_id"))
-    last = (high - low) // width
-    # Stored, so that its size is known when the join with the texts is planned.
-    guests = stored(firsts.selectExpr("doc_id", f"coalesce(lag(bucket) OVER (ORDER BY bucket), {last}L) AS bucket"), "firsts")
+    bucket = _bucket(ids).alias("bucket")
+    firsts = ids.groupBy(bucket).agg(F.min("doc_id").alias("doc_id"))
+    # At most MOST_BUCKETS rows; stored, so that their size is known when the join with the texts is planned.
+    guests = stored(firsts.selectExpr("doc_id", "coalesce(lag(bucket) OVER (ORDER BY bucket), "
+                                      "max(bucket) OVER ()) AS bucket"), "firsts")
     rows = docs.where("doc_id IS NOT NULL").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), fingerprint(F.col("text")).alias("mark"))
-    rows = rows.select("*", bucket.alias("bucket"), F.lit(False).alias("guest")).unionByName(
+    rows = rows.select("*", bucket, F.lit(False).alias("guest")).unionByName(
         rows.join(guests, "doc_id").withColumn("guest", F.lit(True)))
     order = "OVER (PARTITION BY bucket ORDER BY guest, doc_id)"
     rows = rows.selectExpr("*", f"lead(text) {order} AS next_text", f"lead(mark) {order} AS next_mark")

@@ -31,7 +31,9 @@ class ByteLevelEncoder:
     """Token ids of texts under a byte-level ``tokenizer.json``; a special token in a text gets its own id.
 
     Its merges are ranked by id, so the vocabulary serves as the rank table of
-    an encoder several times faster than the file's own library.
+    an encoder several times faster than the file's own library.  That encoder
+    gives up on a run of about a million white-space characters; the library
+    takes such texts.
     """
 
     def __init__(self, path: str):
@@ -45,9 +47,18 @@ class ByteLevelEncoder:
         self.size = max(*ranks.values(), *special.values()) + 1
         core = tiktoken.Encoding("byte level", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens=special)
         self._core = functools.partial(core.encode, allowed_special="all")
+        self._path = path
+
+    @functools.cached_property
+    def _library(self):
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(self._path)
 
     def encode(self, text: str) -> array:
-        return array("I", self._core(text))
+        try:
+            return array("I", self._core(text))
+        except ValueError:
+            return array("I", self._library.encode(text, add_special_tokens=False).ids)
 
 
 @functools.cache

@@ -70,8 +70,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     null, an empty one empty.  Adds ``n_lines``, ``n_removed`` and the removed
     ``spans`` of line numbers; these names are replaced if ``docs`` has them.
     """
-    docs = docs.drop("n_lines", "n_removed", "spans", "repeats")
-    found = docs.join(repeated_windows(docs), "doc_id", "left")
-    cut = found.withColumn("cut", F.pandas_udf(_cut, _CUT)("text", "repeats"))
-    return cut.select(*[F.col("cut.text").alias("text") if c == "text" else F.col(c) for c in docs.columns],
+    docs = docs.drop("n_lines", "n_removed", "spans")
+    others = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "text"]).alias("others")
+    found = docs.select("doc_id", "text", others).join(repeated_windows(docs), "doc_id", "left")
+    cut = found.select("others", F.pandas_udf(_cut, _CUT)("text", "repeats").alias("cut"))
+    return cut.select(*[F.col("cut.text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns],
                       "cut.n_lines", "cut.n_removed", "cut.spans")
