@@ -24,6 +24,8 @@ ORDER = 4
 # Training texts per language: a fixed choice by hash, whole texts.
 TEXTS_PER_LANGUAGE = 1000
 UNDETERMINED = "und"
+# Bytes of text judged at once inside a task.
+TEXT_BYTES = 1 << 20
 
 
 def held_out(doc_id="doc_id"):
@@ -119,7 +121,8 @@ def identify(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFrame:
 
     ``score`` is the share of the winner among all languages, judged as if the
     text had at most 64 bytes.  A text without letters, an empty or a null one
-    is ``und`` with score 0; so is every text if nothing was learned.
+    is ``und`` with score 0; so is every text if nothing was learned.  Of
+    languages with equal code lengths the first by name wins.
     """
     docs = docs.drop("lang_pred", "score", "bits_per_byte")
     names = [*trees]
@@ -128,14 +131,14 @@ def identify(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, starts = text_bytes(batch["text"])
-            for a, b in slices(starts):
+            for a, b in slices(starts, TEXT_BYTES):
                 part = batch.slice(a, b - a)
                 code, at = _contexts(part["text"])
                 size = np.diff(at)
                 letters = pc.fill_null(pc.match_substring_regex(part["text"], r"\p{L}"), False).to_numpy(False)
                 known = letters & (size > 0) & bool(names)
                 bits = np.zeros((len(names) or 1, len(size)))
-                which, kinds = pd.factorize(code)
+                which, kinds = pd.factorize(code, sort=True)
                 for k, name in enumerate(names):
                     costs = np.concatenate((shared.value[name].bits(kinds)[which], [0.0]))
                     bits[k] = np.add.reduceat(costs, np.minimum(at[:-1], len(code))) * (size > 0)
