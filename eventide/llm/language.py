@@ -64,13 +64,13 @@ def _contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        langs = np.array(batch["lang"].to_pylist(), object)
-        for lang in set(langs):
-            code, _ = _contexts(batch["text"].filter(pa.array(langs == lang)))
-            value, n = np.unique(code, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(value), pa.string()), pa.array(value.astype(np.int64)), pa.array(n, pa.int64())],
-                ["lang", "code", "n"])
+        for lang in set(batch["lang"].to_pylist()):
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            for a, b in slices(text_bytes(texts)[1], TEXT_BYTES):
+                value, n = np.unique(_contexts(texts[a:b])[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(value), pa.string()), pa.array(value.astype(np.int64)), pa.array(n, pa.int64())],
+                    ["lang", "code", "n"])
 
 
 class ContextTree:

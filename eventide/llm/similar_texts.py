@@ -26,6 +26,8 @@ TREE_SETS = 1000
 FAN = 8
 # Bytes of text whose n-grams a task holds at once.
 TEXT_BYTES = 1 << 20
+# Hashes of parts that a task sorts at once.
+PARTS = 1 << 18
 _BITS = 4096
 # Sizes up to this factor apart share a split of the n-grams.
 _CLASS_RATIO = 1.5
@@ -211,12 +213,14 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            value = np.array(batch["parts"].flatten())
-            row = np.repeat(np.arange(len(batch)), np.diff(batch["parts"].offsets))
-            shared = passes(shared_parts.value, value)
-            has = named_parts(value.view(np.uint64), batch["n_shingles"].to_numpy(), percent, shared)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row[has])), pa.array(value[has])],
-                                             ["doc_id", "part"])
+            for a, b in slices(np.array(batch["parts"].offsets), PARTS):
+                rows = batch.slice(a, b - a)
+                value = np.array(rows["parts"].flatten())
+                row = np.repeat(np.arange(len(rows)), np.diff(rows["parts"].offsets))
+                shared = passes(shared_parts.value, value)
+                has = named_parts(value.view(np.uint64), rows["n_shingles"].to_numpy(), percent, shared)
+                yield pa.RecordBatch.from_arrays([rows["doc_id"].take(pa.array(row[has])), pa.array(value[has])],
+                                                 ["doc_id", "part"])
 
     parts = stored(some.select("doc_id", "n_shingles", "parts").mapInArrow(meeting, "doc_id long, part long").join(
         classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "parts")
