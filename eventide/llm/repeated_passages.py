@@ -151,6 +151,17 @@ def earlier_passages(data: np.ndarray, start: np.ndarray, size: np.ndarray, doc:
     return of[found], offset[found]
 
 
+def covered(spans: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` bytes lie in any ``[start, end)`` of ``spans``; takes a few bytes of memory for each."""
+    spans = spans[np.argsort(spans[:, 0])]
+    reach = np.maximum.accumulate(spans[:, 1])
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(spans)), bool), spans[1:, 0] > reach[:-1])))
+    step = np.zeros(size + 1, np.int8)
+    step[spans[first, 0]] += 1
+    step[reach[np.append(first[1:], len(spans))[:len(first)] - 1]] -= 1
+    return np.cumsum(step[:size], dtype=np.int8).view(bool)
+
+
 def _texts(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """One slice's documents in order, their bytes, and where each begins."""
     table = table.sort_by("doc_id")
@@ -253,8 +264,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         table, data, starts = _texts(table)
         spans = np.frombuffer(b"".join(found["data"].to_pylist()), np.int64).reshape(-1, 2)
-        depth = np.bincount(spans[:, 0], minlength=len(data) + 1) - np.bincount(spans[:, 1], minlength=len(data) + 1)
-        gone = np.cumsum(depth)[:len(data)] > 0
+        gone = covered(spans, len(data))
         kept, removed = [], []
         for a, b in zip(starts, starts[1:]):
             edge = np.flatnonzero(np.diff(np.concatenate(([0], gone[a:b].view(np.int8), [0])))).reshape(-1, 2)
