@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators import cdc
@@ -81,18 +81,33 @@ def _add_up(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 class MaintainedActivity:
-    """Activity metrics equal to ``cdc.customer_activity`` of the changes seen so far, stored below ``root``."""
+    """Activity metrics equal to ``cdc.customer_activity`` of the changes seen so far, stored below ``root``.
 
-    def __init__(self, root: str):
+    The state is cut into ``partitions``, by default one per core.  Each takes a
+    task in every batch, however few rows changed, and their number stays as it
+    was when the queries first started.
+    """
+
+    def __init__(self, root: str, partitions: int | None = None):
         self.root = root.rstrip("/")
+        self.partitions = partitions
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query with this table's number of state partitions; a query keeps the settings it started with."""
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(self.partitions or spark.sparkContext.defaultParallelism))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
 
     def sign(self, messages: DataFrame, **trigger) -> StreamingQuery:
         """Start the first query over a stream of change messages."""
         ship_package(messages.sparkSession)
         signed = counted_changes(messages).groupBy("table_name", "key").applyInPandasWithState(
             _sign, SIGNED_SCHEMA, ROW_STATE, "append", GroupStateTimeout.NoTimeout)
-        return (signed.writeStream.format("parquet").option("path", f"{self.root}/signed")
-                .option("checkpointLocation", f"{self.root}/checkpoints/signed").trigger(**trigger).start())
+        return self._start(messages.sparkSession, signed.writeStream.format("parquet").option("path", f"{self.root}/signed")
+                           .option("checkpointLocation", f"{self.root}/checkpoints/signed").trigger(**trigger))
 
     def add_up(self, spark: SparkSession, **trigger) -> StreamingQuery:
         """Start the second query over what the first has stored."""
@@ -101,8 +116,8 @@ class MaintainedActivity:
         changed = (spark.readStream.schema(SIGNED_SCHEMA).parquet(f"{self.root}/signed").groupBy("cust_id")
                    .applyInPandasWithState(_add_up, schema, "counts string", "update", GroupStateTimeout.NoTimeout))
         store = lambda rows, batch: rows.write.mode("overwrite").parquet(f"{self.root}/changed/batch={batch}")
-        return (changed.writeStream.outputMode("update").foreachBatch(store)
-                .option("checkpointLocation", f"{self.root}/checkpoints/changed").trigger(**trigger).start())
+        return self._start(spark, changed.writeStream.outputMode("update").foreachBatch(store)
+                           .option("checkpointLocation", f"{self.root}/checkpoints/changed").trigger(**trigger))
 
     def catch_up(self, messages: DataFrame) -> None:
         """Take in all messages that the stream has by now."""

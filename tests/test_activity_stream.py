@@ -49,3 +49,14 @@ def test_every_batch_equals_the_batch_job(spark, tmp_path):
     changed = spark.read.parquet(str(tmp_path / "state/changed"))
     state.catch_up(spark.readStream.schema(schema).parquet(landing))
     assert spark.read.parquet(str(tmp_path / "state/changed")).count() == changed.count()
+
+
+def test_state_has_a_part_per_core_whatever_queries_shuffle_into(spark, tmp_path):
+    schema = "message_id long, kafka_offset long, format string, value string, arrival_ts timestamp"
+    rows = [(k, seq, "canal", value, dt.datetime(2024, 3, 1)) for k, (seq, value) in enumerate(_messages()[:50])]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    MaintainedActivity(str(tmp_path / "state")).catch_up(spark.readStream.schema(schema).parquet(str(tmp_path / "landing")))
+    for query in ("signed", "changed"):
+        parts = [p for p in (tmp_path / "state/checkpoints" / query / "state/0").iterdir() if p.name.isdigit()]
+        assert len(parts) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
